@@ -45,11 +45,14 @@ def line_problem(tokens: Column) -> Column:
     )
 
 
+def reading_values(tokens: Column) -> list[Column]:
+    """unit_id, cycle and the 24 features (unnamed, in READING_COLUMNS order) from a valid line's tokens."""
+    return [tokens[0].cast("bigint"), tokens[1].cast("bigint")] + [tokens[i + 2].cast("double") for i in range(len(FEATURES))]
+
+
 def reading_columns(tokens: Column) -> list[Column]:
     """unit_id, cycle and the 24 features from the tokens of a valid line."""
-    cols = [tokens[0].cast("bigint").alias("unit_id"), tokens[1].cast("bigint").alias("cycle")]
-    cols += [tokens[i + 2].cast("double").alias(name) for i, name in enumerate(FEATURES)]
-    return cols
+    return [v.alias(n) for v, n in zip(reading_values(tokens), READING_COLUMNS)]
 
 
 def format_reading(unit_id: Column, cycle: Column, features: list[Column]) -> Column:
