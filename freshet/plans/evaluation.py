@@ -106,6 +106,39 @@ def score_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_for_versions(spark: SparkSession, data_dir: str, versions: list[int]) -> DataFrame:
+    """Classification report rows of several failure classifier versions, one pass."""
+    return metrics.classification_report(_classified(spark, data_dir, versions), "label", "prediction", ["version"])
+
+
+def mae_for_versions(spark: SparkSession, data_dir: str, model_name: str, versions: list[int]) -> DataFrame:
+    s = scored_units(spark, data_dir, [model_name], versions)
+    return s.groupBy("version").agg(F.count(F.lit(1)).alias("units"),
+                                    F.avg(F.abs(F.col("rul").cast("double") - F.col("score"))).alias("mae"))
+
+
+def _promotion_job(spark: SparkSession, data_dir: str, model_name: str, evaluate, columns: list[str]) -> DataFrame:
+    from freshet.session import run_folder
+    from freshet.streaming.promotion import evaluate_on_promotion
+
+    folder = run_folder(spark, f"promotion_{model_name}")
+    evaluate_on_promotion(spark, f"{data_dir.rstrip('/')}/registry_events.parquet", model_name, evaluate,
+                          f"{folder}/evaluation_log", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/evaluation_log").select(*columns)
+
+
+def evaluate_on_promotion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the registry log; each promoted failure classifier version is evaluated once and logged."""
+    return _promotion_job(spark, data_dir, FAILURE_MODEL, lambda vs: report_for_versions(spark, data_dir, vs),
+                          ["version", "class", "metric", "value"])
+
+
+def evaluate_on_promotion_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the registry log; each promoted RUL regressor version gets its test MAE logged once."""
+    return _promotion_job(spark, data_dir, "turbofan_rul_reg",
+                          lambda vs: mae_for_versions(spark, data_dir, "turbofan_rul_reg", vs), ["version", "units", "mae"])
+
+
 def classification_report(spark: SparkSession, data_dir: str, version: int = REPORT_VERSION) -> DataFrame:
     """Accuracy, per-class and averaged precision, recall, F1 and support of one classifier version."""
     return metrics.classification_report(_classified(spark, data_dir, [version]), "label", "prediction", []).select(
@@ -309,28 +342,43 @@ SELECT CAST(label AS INTEGER) AS label, CAST(prediction AS INTEGER) AS predictio
        CASE WHEN col = 0 THEN 0.0 ELSE units / col END AS share FROM cells
 """
 
-CLASSIFICATION_REPORT_SQL = _COUNTS_SQL + """,
-c AS (SELECT tp, fp, fn, tn, tp + fp + fn + tn AS n FROM cnt WHERE version = 70),
-k AS (SELECT 'Broken' AS class, tp AS t, fp AS f, fn AS m, tp + fn AS support, n FROM c
-      UNION ALL SELECT 'Normal', tn, fn, fp, tn + fp, n FROM c),
-pr AS (SELECT class, support, n, CASE WHEN t + f = 0 THEN 0.0 ELSE t / (t + f) END AS precision,
+_REPORT_ROWS_SQL = _COUNTS_SQL + """,
+c AS (SELECT version, tp, fp, fn, tn, tp + fp + fn + tn AS n FROM cnt),
+k AS (SELECT version, 'Broken' AS class, tp AS t, fp AS f, fn AS m, tp + fn AS support, n FROM c
+      UNION ALL SELECT version, 'Normal', tn, fn, fp, tn + fp, n FROM c),
+pr AS (SELECT version, class, support, n, CASE WHEN t + f = 0 THEN 0.0 ELSE t / (t + f) END AS precision,
               CASE WHEN t + m = 0 THEN 0.0 ELSE t / (t + m) END AS recall FROM k),
 f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM pr),
 rows AS (
-  SELECT 'all' AS class, 'accuracy' AS metric, CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END AS value FROM c
-  UNION ALL SELECT class, 'precision', precision FROM f
-  UNION ALL SELECT class, 'recall', recall FROM f
-  UNION ALL SELECT class, 'f1', f1 FROM f
-  UNION ALL SELECT class, 'support', support FROM f
-  UNION ALL SELECT 'macro avg', 'precision', avg(precision) FROM f
-  UNION ALL SELECT 'macro avg', 'recall', avg(recall) FROM f
-  UNION ALL SELECT 'macro avg', 'f1', avg(f1) FROM f
-  UNION ALL SELECT 'macro avg', 'support', max(n) FROM f
-  UNION ALL SELECT 'weighted avg', 'precision', CASE WHEN max(n) = 0 THEN 0.0 ELSE sum(precision * support) / max(n) END FROM f
-  UNION ALL SELECT 'weighted avg', 'recall', CASE WHEN max(n) = 0 THEN 0.0 ELSE sum(recall * support) / max(n) END FROM f
-  UNION ALL SELECT 'weighted avg', 'f1', CASE WHEN max(n) = 0 THEN 0.0 ELSE sum(f1 * support) / max(n) END FROM f
-  UNION ALL SELECT 'weighted avg', 'support', max(n) FROM f)
-SELECT class, metric, CAST(value AS DOUBLE) AS value FROM rows
+  SELECT version, 'all' AS class, 'accuracy' AS metric, CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END AS value FROM c
+  UNION ALL SELECT version, class, 'precision', precision FROM f
+  UNION ALL SELECT version, class, 'recall', recall FROM f
+  UNION ALL SELECT version, class, 'f1', f1 FROM f
+  UNION ALL SELECT version, class, 'support', support FROM f
+  UNION ALL SELECT version, 'macro avg', 'precision', avg(precision) FROM f GROUP BY version
+  UNION ALL SELECT version, 'macro avg', 'recall', avg(recall) FROM f GROUP BY version
+  UNION ALL SELECT version, 'macro avg', 'f1', avg(f1) FROM f GROUP BY version
+  UNION ALL SELECT version, 'macro avg', 'support', max(n) FROM f GROUP BY version
+  UNION ALL SELECT version, 'weighted avg', 'precision', CASE WHEN max(n) = 0 THEN 0.0 ELSE sum(precision * support) / max(n) END FROM f GROUP BY version
+  UNION ALL SELECT version, 'weighted avg', 'recall', CASE WHEN max(n) = 0 THEN 0.0 ELSE sum(recall * support) / max(n) END FROM f GROUP BY version
+  UNION ALL SELECT version, 'weighted avg', 'f1', CASE WHEN max(n) = 0 THEN 0.0 ELSE sum(f1 * support) / max(n) END FROM f GROUP BY version
+  UNION ALL SELECT version, 'weighted avg', 'support', max(n) FROM f GROUP BY version)"""
+
+CLASSIFICATION_REPORT_SQL = _REPORT_ROWS_SQL + """
+SELECT class, metric, CAST(value AS DOUBLE) AS value FROM rows WHERE version = 70
+"""
+
+_ANNOUNCED_SQL = """,
+ann AS (SELECT DISTINCT version FROM registry_events
+        WHERE model_name = '{model}' AND event_type = 'transition' AND stage = 'Production')"""
+
+EVALUATE_ON_PROMOTION_CLASSIFIER_SQL = _REPORT_ROWS_SQL + _ANNOUNCED_SQL.format(model="turbofan_failure_cls") + """
+SELECT version, class, metric, CAST(value AS DOUBLE) AS value FROM rows WHERE version IN (SELECT version FROM ann)
+"""
+
+EVALUATE_ON_PROMOTION_REGRESSOR_SQL = _UNITS_SQL + _ANNOUNCED_SQL.format(model="turbofan_rul_reg") + """
+SELECT version, count(*) AS units, avg(abs(rul - score)) AS mae FROM scores
+WHERE model_name = 'turbofan_rul_reg' AND version IN (SELECT version FROM ann) GROUP BY version
 """
 
 REGRESSION_METRICS_SQL = _UNITS_SQL + """,
