@@ -77,6 +77,5 @@ def test_tail_validation_takes_the_newest_windows(spark):
     rows = [(u, w, n) for u, n in ((1, 30), (2, 5), (3, 12)) for w in range(1, n + 1)]
     df = spark.createDataFrame(rows, "unit_id long, window long, windows long")
     val = sorted((r.unit_id, r.window) for r in tail_validation(df, 0.3).where("validation").collect())
-    want_count = 47 - int(47 * 0.7)
-    assert len(val) == want_count
-    assert val == sorted([(3, w) for w in range(1, 13)] + [(2, 5)])[-want_count:] or val == [(2, 5)] + [(3, w) for w in range(1, 13)]
+    tail = len(rows) - int(len(rows) * 0.7)
+    assert val == sorted((u, w) for u, w, _ in rows)[-tail:]
