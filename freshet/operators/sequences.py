@@ -122,6 +122,10 @@ def sliding_windows(
     in_tail = ((F.col("pos") - 1) % F.lit(chunk)) >= F.lit(chunk - length)
     d = df.withColumn("_step", value).withColumn("_own", own)
     d = d.withColumn("_chunk", F.explode(F.when(in_tail, F.array(own, own + 1)).otherwise(F.array(own))))
+    # Each row becomes ``length`` values of output, so the exchange keeps the configured
+    # partition count instead of being coalesced by its (small) input size.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    d = d.repartition(parts, key, "_chunk")
     frame = Window.partitionBy(key, "_chunk").orderBy("pos").rowsBetween(-length, -1)
     d = d.withColumn("seq", F.collect_list("_step").over(frame))
     return d.where((F.col("_chunk") == F.col("_own")) & (F.col("pos") > F.lit(length))).drop("_step", "_own", "_chunk")
