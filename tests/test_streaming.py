@@ -49,3 +49,61 @@ def test_promotion_stream_evaluates_each_version_once(spark, sf_dir, tmp_path):
     assert len(flat) == len(set(flat))
     evaluate_on_promotion(spark, src, "turbofan_rul_reg", evaluate, log, ckpt, max_files_per_trigger=1)
     assert sorted(tuple(r) for r in spark.read.parquet(log).select("version", "units", "mae").collect()) == first
+
+
+def _split_log(spark, sf_dir, dst, parts):
+    """Write the log as ``parts`` files one after another, so file order is offset order (as in a broker)."""
+    import time
+
+    log = spark.read.parquet(f"{sf_dir}/topic_messages.parquet")
+    top = log.agg({"msg_offset": "max"}).first()[0] + 1
+    step = top // parts + 1
+    for i in range(parts):
+        log.where((log.msg_offset >= i * step) & (log.msg_offset < (i + 1) * step)).coalesce(1).write.mode(
+            "append").parquet(dst)
+        time.sleep(1.1)
+
+
+def test_count_trigger_stream_equals_batch_across_restart(spark, tmp_path):
+    import os
+
+    from freshet.plans import messages
+    from freshet.sources import messages as msg
+    from freshet.streaming.requests import count_trigger
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    src = str(tmp_path / "log")
+    _split_log(spark, sf, src, 5)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    count_trigger(spark, src, out, ckpt, 200, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/orders").select("batch_id", "last_offset", "requests").collect())
+    want = messages.count_trigger_orders(msg.decode(spark.read.parquet(f"{sf}/topic_messages.parquet")))
+    assert got == sorted(tuple(r) for r in want.collect()) and len(got) >= 2
+    assert spark.read.parquet(f"{out}/counter").select("batch").distinct().count() >= 2
+    count_trigger(spark, src, out, ckpt, 200, max_files_per_trigger=1)
+    again = sorted(tuple(r) for r in spark.read.parquet(f"{out}/orders").select("batch_id", "last_offset", "requests").collect())
+    assert again == got
+
+
+def test_online_scoring_stream_equals_batch_across_restart(spark, tmp_path):
+    import os
+
+    from freshet.operators import linear
+    from freshet.plans import messages
+    from freshet.streaming.requests import online_scorer
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    src = str(tmp_path / "log")
+    _split_log(spark, sf, src, 4)
+    models = linear.load_class_models(spark.read.parquet(f"{sf}/model_coefficients.parquet"), "digit_cls", 784)
+    default = messages.registry_default_version(spark, sf)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    online_scorer(spark, src, models, default, out, ckpt, max_files_per_trigger=1)
+    cols = ["request_id", "msg_offset", "model_version", "prediction"]
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/scored").select(*cols).collect())
+    want = sorted(tuple(r) for r in messages.scored_requests(spark, sf).select(*cols).collect())
+    assert got == want
+    replies = spark.read.json(f"{out}/replies")
+    assert replies.count() == len(got)
+    online_scorer(spark, src, models, default, out, ckpt, max_files_per_trigger=1)
+    assert spark.read.json(f"{out}/replies").count() == len(got)
