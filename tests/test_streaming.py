@@ -107,3 +107,25 @@ def test_online_scoring_stream_equals_batch_across_restart(spark, tmp_path):
     assert replies.count() == len(got)
     online_scorer(spark, src, models, default, out, ckpt, max_files_per_trigger=1)
     assert spark.read.json(f"{out}/replies").count() == len(got)
+
+
+def test_burst_stream_equals_batch_across_restart(spark, sf_dir, tmp_path):
+    import time
+
+    from freshet.streaming.bursts import stream_bursts
+
+    feed = spark.read.parquet(f"{sf_dir}/telemetry_lines.parquet")
+    src = str(tmp_path / "feed")
+    top = feed.agg({"line_id": "max"}).first()[0] + 1
+    for i in range(4):
+        feed.where((feed.line_id >= i * top // 4) & (feed.line_id < (i + 1) * top // 4)).coalesce(1).write.mode(
+            "append").parquet(src)
+        time.sleep(1.1)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream_bursts(spark, src, out, ckpt, max_files_per_trigger=1)
+    cols = ["source", "session_start", "session_end", "lines", "valid_lines", "units"]
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/bursts").select(*cols).collect())
+    want = sorted(tuple(r) for r in lines.bursts(feed).select(*cols).collect())
+    assert got == want
+    stream_bursts(spark, src, out, ckpt, max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/bursts").select(*cols).collect()) == got
