@@ -79,3 +79,20 @@ def test_tail_validation_takes_the_newest_windows(spark):
     val = sorted((r.unit_id, r.window) for r in tail_validation(df, 0.3).where("validation").collect())
     tail = len(rows) - int(len(rows) * 0.7)
     assert val == sorted((u, w) for u, w, _ in rows)[-tail:]
+
+
+def test_search_stays_inside_the_space_and_is_seeded():
+    from freshet.learn.search import Dimension, search
+
+    space = {"a": Dimension(31, 255, 4), "b": Dimension(0.01, 0.2)}
+    seen = []
+
+    def evaluate(params):
+        seen.extend(params)
+        return [-abs(p["a"] - 100) for p in params]
+
+    first = search(space, 9, 3, evaluate)
+    assert [t for t, _, _ in first] == list(range(1, 10))
+    assert all(31 <= p["a"] <= 255 and isinstance(p["a"], int) and 0.01 <= p["b"] <= 0.2 for p in seen)
+    again = search(space, 9, 3, lambda ps: [-abs(p["a"] - 100) for p in ps])
+    assert [p for _, p, _ in again] == [p for _, p, _ in first]
