@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshet.functions.telemetry import FAILURE_HORIZON, FEATURES, READING_COLUMNS, WINDOW_LENGTH
 from freshet.operators import linear, metrics, scaling, sequences
 from freshet.plans.sqltext import minmax_select, scaled_columns, tiebreak_order
+from freshet.session import run_folder
 from freshet.sources.tables import read_table
+from freshet.streaming.promotion import evaluate_on_promotion
 
 FAILURE_MODEL = "turbofan_failure_cls"
 DIGIT_MODEL = "digit_cls"
@@ -118,9 +120,6 @@ def mae_for_versions(spark: SparkSession, data_dir: str, model_name: str, versio
 
 
 def _promotion_job(spark: SparkSession, data_dir: str, model_name: str, evaluate, columns: list[str]) -> DataFrame:
-    from freshet.session import run_folder
-    from freshet.streaming.promotion import evaluate_on_promotion
-
     folder = run_folder(spark, f"promotion_{model_name}")
     evaluate_on_promotion(spark, f"{data_dir.rstrip('/')}/registry_events.parquet", model_name, evaluate,
                           f"{folder}/evaluation_log", f"{folder}/checkpoint")
@@ -228,19 +227,14 @@ def prediction_trace(spark: SparkSession, data_dir: str, model_name: str = "rul_
         "unit_id", "cycle", "rul", F.col("seq")[0][0].alias("prediction")
     )
     page = windows.orderBy("unit_id", "cycle").offset(first).limit(count)
+    # The page is at most ``count`` rows, so numbering it in one partition is bounded.
+    in_page = Window.orderBy("unit_id", "cycle")
     return page.select(
-        (F.lit(first) + F.row_number().over(_page_order()) - 1).cast("bigint").alias("position"),
+        (F.lit(first) + F.row_number().over(in_page) - 1).cast("bigint").alias("position"),
         "unit_id", "cycle", "rul", "prediction",
     )
 
 
-def _page_order():
-    from pyspark.sql import Window
-
-    # The page is at most ``count`` rows, so numbering it in one partition is bounded.
-    return Window.orderBy("unit_id", "cycle")
-
-
 # ---------------------------------------------------------------- log loss
 
 
