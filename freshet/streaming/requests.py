@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 
 from freshet.operators import linear, ranking
 from freshet.sources import messages as msg
-from freshet.streaming.ingest import stream_source
-
-LOG_SCHEMA = "msg_offset bigint, topic string, topic_partition int, ts timestamp, value string"
-
+from freshet.sources.topics import publish, read_topics
 
 def _exists(path: str) -> bool:
     local = path.removeprefix("file:")
@@ -47,11 +44,7 @@ def _write_state(spark: SparkSession, rows: list[tuple], schema: str, path: str,
 
 
 def _new_requests(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    decoded = msg.decode(stream_source(reader, source))
-    return decoded
+    return msg.decode(read_topics(spark, source, max_per_trigger=max_files_per_trigger))
 
 
 def count_trigger(spark: SparkSession, source: str, out: str, checkpoint: str, every: int = 200,
@@ -72,9 +65,9 @@ def count_trigger(spark: SparkSession, source: str, out: str, checkpoint: str, e
             (F.col("n") / every - 1).cast("bigint").alias("batch_id"), F.col("msg_offset").alias("last_offset"),
             F.lit(every).cast("bigint").alias("requests"))
         orders.write.mode("overwrite").parquet(f"{out}/orders/batch={batch_id}")
-        orders.select(F.lit(msg.CONTROL_TOPIC).alias("topic"),
-                      F.to_json(F.struct(F.lit(True).alias("retrain"), "batch_id")).alias("value")).write.mode(
-            "overwrite").json(f"{out}/published/batch={batch_id}")
+        publish(orders.select(F.lit(msg.CONTROL_TOPIC).alias("topic"),
+                              F.to_json(F.struct(F.lit(True).alias("retrain"), "batch_id")).alias("value")),
+                f"{out}/published/batch={batch_id}")
         _write_state(spark, [(int(total),)], "counted bigint", f"{out}/counter", batch_id)
         numbered.unpersist()
 
@@ -113,9 +106,9 @@ def online_scorer(spark: SparkSession, source: str, models: linear.ClassModelSet
         found = found.withColumn("model_version", F.coalesce("model_version", F.lit(default_version).cast("bigint")))
         scored = predict_digits(found, models)
         scored.write.mode("overwrite").parquet(f"{out}/scored/batch={batch_id}")
-        spark.read.parquet(f"{out}/scored/batch={batch_id}").select(
-            F.lit(msg.REQUEST_TOPIC).alias("topic"), F.to_json(F.struct("request_id", "prediction")).alias("value")
-        ).write.mode("overwrite").json(f"{out}/replies/batch={batch_id}")
+        publish(spark.read.parquet(f"{out}/scored/batch={batch_id}").select(
+            F.lit(msg.REQUEST_TOPIC).alias("topic"), F.to_json(F.struct("request_id", "prediction")).alias("value")),
+            f"{out}/replies/batch={batch_id}")
         latest = announcements.groupBy("topic_partition").agg(F.max_by("model_version", "msg_offset").alias("model_version"))
         _write_state(spark, [tuple(r) for r in latest.collect()], "topic_partition int, model_version bigint",
                      f"{out}/versions", batch_id)
