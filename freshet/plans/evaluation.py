@@ -89,7 +89,10 @@ def score_readings(spark: SparkSession, data_dir: str, version: int = REPORT_VER
     readings = read_table(spark, data_dir, "test_readings", READING_COLUMNS)
     stats = scaling.fit_minmax(readings, FEATURES)
     (model,) = [m for m in linear.load_models(_coefficients(spark, data_dir), [FAILURE_MODEL], [version])]
-    distinct = scaling.scale_columns(readings.dropDuplicates(["unit_id", "cycle"]), stats)
+    # One reading per (unit_id, cycle); differing readings of one key (dirty data) keep the
+    # smallest by value, so the pick does not depend on partitioning.
+    first = readings.groupBy("unit_id", "cycle").agg(F.min(F.struct(*FEATURES)).alias("_r")).select("unit_id", "cycle", "_r.*")
+    distinct = scaling.scale_columns(first, stats)
     score = model.score(telemetry_features())
     p = linear.sigmoid(F.col("score"))
     return distinct.select("unit_id", "cycle", score.alias("score")).select(
@@ -224,11 +227,11 @@ def prediction_trace(spark: SparkSession, data_dir: str, model_name: str = "rul_
     # Wrapped in an array so a null prediction survives collect_list.
     prev = sequences.sliding_windows(scored, F.array("_prediction"), 1)
     windows = prev.where(F.col("pos") > F.lit(WINDOW_LENGTH)).select(
-        "unit_id", "cycle", "rul", F.col("seq")[0][0].alias("prediction")
+        "unit_id", "cycle", "pos", "rul", F.col("seq")[0][0].alias("prediction")
     )
-    page = windows.orderBy("unit_id", "cycle").offset(first).limit(count)
+    page = windows.orderBy("unit_id", "cycle", "pos").offset(first).limit(count)
     # The page is at most ``count`` rows, so numbering it in one partition is bounded.
-    in_page = Window.orderBy("unit_id", "cycle")
+    in_page = Window.orderBy("unit_id", "cycle", "pos")
     return page.select(
         (F.lit(first) + F.row_number().over(in_page) - 1).cast("bigint").alias("position"),
         "unit_id", "cycle", "rul", "prediction",
@@ -435,7 +438,8 @@ SELECT * FROM fail UNION ALL SELECT * FROM dig
 """
 
 SCORE_READINGS_SQL = f"""
-WITH d AS (SELECT DISTINCT * FROM test_readings),
+WITH d AS (SELECT * EXCLUDE (k) FROM (SELECT *, row_number() OVER (PARTITION BY unit_id, cycle ORDER BY
+             {', '.join(f + ' NULLS FIRST' for f in FEATURES)}) AS k FROM test_readings) WHERE k = 1),
 st AS ({minmax_select('test_readings')}),
 s AS (SELECT d.unit_id, d.cycle, CAST(d.cycle AS DOUBLE) AS cycle_x, {scaled_columns('d', 'st')} FROM d, st),
 feat AS (SELECT unit_id, cycle, term, x FROM (SELECT * EXCLUDE (cycle), cycle_x AS cyc, cycle FROM s)
@@ -456,15 +460,15 @@ st AS ({minmax_select('test_readings')}),
 p AS (SELECT d.*, row_number() OVER (PARTITION BY unit_id ORDER BY {tiebreak_order()}) AS pos,
              max(cycle) OVER (PARTITION BY unit_id) AS last_cycle FROM d),
 s AS (SELECT p.unit_id, p.cycle, p.pos, p.last_cycle, CAST(p.cycle AS DOUBLE) AS cyc, {scaled_columns('p', 'st')} FROM p, st),
-feat AS (SELECT unit_id, cycle, term, x FROM s UNPIVOT INCLUDE NULLS (x FOR term IN (cyc, {', '.join(FEATURES)}))),
+feat AS (SELECT unit_id, pos, term, x FROM s UNPIVOT INCLUDE NULLS (x FOR term IN (cyc, {', '.join(FEATURES)}))),
 coef AS (SELECT DISTINCT term, weight FROM model_coefficients WHERE model_name = 'rul_loss_0' AND version = 16),
-sc AS (SELECT f.unit_id, f.cycle,
+sc AS (SELECT f.unit_id, f.pos,
               CASE WHEN count(*) FILTER (WHERE f.x IS NULL) > 0 THEN NULL ELSE sum(c.weight * f.x) END
               + coalesce((SELECT weight FROM coef WHERE term = 'intercept'), 0) AS score
        FROM feat f JOIN coef c ON c.term = CASE WHEN f.term = 'cyc' THEN 'cycle' ELSE f.term END GROUP BY ALL),
 w AS (SELECT s.unit_id, s.cycle, s.pos, s.last_cycle + t.more - s.cycle AS rul,
              lag(sc.score) OVER (PARTITION BY s.unit_id ORDER BY s.pos) AS prediction
-      FROM s JOIN sc USING (unit_id, cycle) LEFT JOIN rul_truth t USING (unit_id)),
-o AS (SELECT *, row_number() OVER (ORDER BY unit_id, cycle) - 1 AS position FROM w WHERE pos > 25)
+      FROM s JOIN sc USING (unit_id, pos) LEFT JOIN rul_truth t USING (unit_id)),
+o AS (SELECT *, row_number() OVER (ORDER BY unit_id, cycle, pos) - 1 AS position FROM w WHERE pos > 25)
 SELECT position, unit_id, cycle, rul, prediction FROM o WHERE position BETWEEN 1000 AND 1999
 """

@@ -23,6 +23,11 @@ def test_evaluation_job_matches_sql(spark, sf_dir, name):
     assert_same_rows(getattr(evaluation, name)(spark, sf_dir), duck_for(sf_dir), getattr(evaluation, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name", ["score_readings", "prediction_trace", "score_versions", "log_loss"])
+def test_evaluation_job_matches_sql_on_dirty_tables(spark, odd_dir, name):
+    assert_same_rows(getattr(evaluation, name)(spark, odd_dir), duck_for(odd_dir), getattr(evaluation, name.upper() + "_SQL"))
+
+
 @pytest.mark.parametrize("name", ["model_stages", "resolve_model"])
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_registry_job_matches_sql(spark, request, name, folder):
