@@ -96,3 +96,17 @@ def test_search_stays_inside_the_space_and_is_seeded():
     assert all(31 <= p["a"] <= 255 and isinstance(p["a"], int) and 0.01 <= p["b"] <= 0.2 for p in seen)
     again = search(space, 9, 3, lambda ps: [-abs(p["a"] - 100) for p in ps])
     assert [p for _, p, _ in again] == [p for _, p, _ in first]
+
+
+def test_tree_search_on_a_narrow_space(spark, sf_dir):
+    from freshet.learn.search import Dimension
+    from freshet.plans import census_models
+
+    space = dict(census_models.TREE_SPACE)
+    space["num_boost_round"] = Dimension(3, 6, 1)
+    space["num_leaves"] = Dimension(4, 8, 4)
+    out = census_models.tune_boosted_trees(spark, sf_dir, trials=3, space=space).collect()
+    assert [r.trial_id for r in out] == [1, 2, 3] and sum(r.best for r in out) == 1
+    best = min(out, key=lambda r: (r.loss, r.trial_id))
+    assert best.best and all(3 <= r.num_boost_round <= 6 and 1 <= r.best_round <= r.num_boost_round for r in out)
+    assert all(0.01 <= r.learning_rate <= 0.2 and 0.5 <= r.subsample <= 1 for r in out)
