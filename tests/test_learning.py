@@ -110,3 +110,25 @@ def test_tree_search_on_a_narrow_space(spark, sf_dir):
     best = min(out, key=lambda r: (r.loss, r.trial_id))
     assert best.best and all(3 <= r.num_boost_round <= 6 and 1 <= r.best_round <= r.num_boost_round for r in out)
     assert all(0.01 <= r.learning_rate <= 0.2 and 0.5 <= r.subsample <= 1 for r in out)
+
+
+def test_f1_evaluator_by_hand(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from freshet.learn.evaluators import BinaryF1Evaluator
+
+    rows = [(0, 0.2), (0, 0.7), (0, 0.1), (1, 0.9), (1, 0.6)]
+    df = spark.createDataFrame([(y, Vectors.dense([1 - p, p])) for y, p in rows], ["label", "probability"])
+    assert BinaryF1Evaluator().evaluate(df) == pytest.approx(0.8)
+
+
+def test_f1_search_on_a_narrow_space(spark, sf_dir):
+    from freshet.learn.search import Dimension
+    from freshet.plans import census_models
+
+    space = dict(census_models.F1_SPACE)
+    space["num_boost_round"] = Dimension(3, 5, 1)
+    space["num_leaves"] = Dimension(4, 8, 4)
+    out = census_models.tune_by_f1(spark, sf_dir, trials=3, space=space).collect()
+    assert [r.trial_id for r in out] == [1, 2, 3] and sum(r.best for r in out) == 1
+    assert all(0 <= r.f1 <= 1 for r in out)
