@@ -92,10 +92,13 @@ def fit_minmax_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The statistics are stored as a table beside the model version that uses them.
     """
+    from freshet.learn.tracking import Tracker
+
     stats = scaling.fit_minmax(_readings(spark, data_dir, "engine_readings"), FEATURES)
-    path = f"{run_folder(spark, 'minmax_stats')}/stats"
-    scaling.save_stats(spark, stats, path)
-    return spark.read.parquet(path)
+    tracker = Tracker(spark, run_folder(spark, "minmax_stats"))
+    version = tracker.register("turbofan_scaling", None, "min-max statistics of the training table",
+                               extra={"minmax_stats": scaling.stats_frame(spark, stats)})
+    return spark.read.parquet(f"{tracker.model_path('turbofan_scaling', version)}/minmax_stats")
 
 
 FIT_MINMAX_STATS_SQL = (
