@@ -104,8 +104,8 @@ def online_scorer(spark: SparkSession, source: str, models: linear.ClassModelSet
         reqs = batch.where(F.col("kind") == "request").select("request_id", "msg_offset", "topic_partition", "data")
         found = asof.in_force(reqs, announcements, "model_version")
         found = found.withColumn("model_version", F.coalesce("model_version", F.lit(default_version).cast("bigint")))
-        scored = predict_digits(found, models)
-        scored.write.mode("overwrite").parquet(f"{out}/scored/batch={batch_id}")
+        predict_digits(found, models).write.mode("overwrite").parquet(f"{out}/scored/batch={batch_id}")
+        # Replies come from the written scores, so the model runs once per batch.
         publish(spark.read.parquet(f"{out}/scored/batch={batch_id}").select(
             F.lit(msg.REQUEST_TOPIC).alias("topic"), F.to_json(F.struct("request_id", "prediction")).alias("value")),
             f"{out}/replies/batch={batch_id}")
