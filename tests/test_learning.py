@@ -132,3 +132,10 @@ def test_f1_search_on_a_narrow_space(spark, sf_dir):
     out = census_models.tune_by_f1(spark, sf_dir, trials=3, space=space).collect()
     assert [r.trial_id for r in out] == [1, 2, 3] and sum(r.best for r in out) == 1
     assert all(0 <= r.f1 <= 1 for r in out)
+
+
+def test_roles_follow_ids_not_storage_order(spark):
+    rows = spark.createDataFrame([(i,) for i in (50, 10, 40, 20, 30, 60)], "image_id long").repartition(3)
+    got = {r.image_id: (r.position, r.role) for r in images.with_roles(rows, seed=4, validation=0.25).collect()}
+    assert got == {10: (0, "train"), 20: (1, "train"), 30: (2, "train"), 40: (3, "validation"),
+                   50: (4, "stream"), 60: (5, "stream")}
