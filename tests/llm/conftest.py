@@ -1,0 +1,15 @@
+"""The tokenizer file that the text operators' tests read."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def tokenizer_file() -> str:
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return os.path.join(folder, "word_bpe_49k.json")
