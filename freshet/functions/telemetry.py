@@ -35,7 +35,7 @@ def line_problem(tokens: Column) -> Column:
     """
     n = F.size(tokens)
     ints_ok = F.forall(F.slice(tokens, 1, 2), lambda t: t.rlike(_INTEGER))
-    nums_ok = F.forall(F.slice(tokens, 3, 24), lambda t: t.rlike(_DECIMAL))
+    nums_ok = F.forall(F.slice(tokens, 3, 24), lambda t: t.rlike(_DECIMAL) & (F.abs(t.try_cast("double")) < float("inf")))
     ids_fit = tokens[0].try_cast("bigint").isNotNull() & tokens[1].try_cast("bigint").isNotNull()
     return (
         F.when(n != 26, F.concat(F.lit("expected 26 fields, got "), n.cast("string")))

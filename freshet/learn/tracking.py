@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freshet.sources.state import read_state
+
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("experiment", T.StringType()),
@@ -46,11 +47,6 @@ EVENT_SCHEMA = T.StructType([
 ])
 
 
-def _exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    return os.path.exists(local) if "://" not in local else True
-
-
 class Tracker:
     """Runs, curves and model versions under one root folder."""
 
@@ -59,13 +55,8 @@ class Tracker:
         self.root = root.rstrip("/")
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        path = f"{self.root}/{name}"
-        if _exists(path):
-            try:
-                return self.spark.read.schema(schema).parquet(path)
-            except Exception:
-                pass
-        return self.spark.createDataFrame([], schema)
+        found = read_state(self.spark, f"{self.root}/{name}", schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
 
     def log_run(self, experiment: str, params: dict, metrics: dict, curves: dict[str, list[float]] | None = None) -> str:
         run_id = uuid.uuid4().hex

@@ -93,20 +93,20 @@ def score_many(df: DataFrame, models: list[LinearModel], terms: list[str], keep:
     null, and its row dropped, when a feature the model uses is null.
     ``keep`` columns must be non-null.  ``df`` must hold the ``terms`` columns.
     """
+    keep_fields = [df.schema[k] for k in keep]
+    schema = T.StructType(keep_fields + [
+        T.StructField("model_name", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("score", T.DoubleType()),
+    ])
     if not models:
-        raise ValueError("no models to score")
+        return df.sparkSession.createDataFrame([], schema)
     w = np.array([[m.weights.get(t, 0.0) for t in terms] for m in models]).T
     used = np.array([[t in m.weights for t in terms] for m in models], dtype=np.float64).T
     b = np.array([m.intercept for m in models])
     names = np.array([m.name for m in models], dtype=object)
     versions = np.array([m.version for m in models], dtype=np.int64)
     shared = df.sparkSession.sparkContext.broadcast((w, used, b, names, versions))
-    keep_fields = [df.schema[k] for k in keep]
-    schema = T.StructType(keep_fields + [
-        T.StructField("model_name", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("score", T.DoubleType()),
-    ])
 
     def score_batches(batches):
         w, used, b, names, versions = shared.value

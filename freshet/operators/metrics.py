@@ -128,6 +128,9 @@ def f1_by_threshold(df: DataFrame, label: str, prob: str, grid: Column | None =
         F.count_if((F.col("_y") == 0) & hit).alias("fp"),
         F.count_if((F.col("_y") == 1) & ~hit).alias("fn"),
     )
+    # thresholds come from the grid, so they are all there without a single row, too
+    rows = df.sparkSession.range(1).select(F.explode(grid).alias("threshold"))
+    counts = rows.join(counts, "threshold", "left").fillna(0, ["tp", "fp", "fn"])
     scored = counts.select("threshold", f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"))
     # The grid is a fixed handful of rows, so one window over all of them is cheap.
     whole_grid = Window.partitionBy()

@@ -126,7 +126,7 @@ def _promotion_job(spark: SparkSession, data_dir: str, model_name: str, evaluate
     folder = run_folder(spark, f"promotion_{model_name}")
     evaluate_on_promotion(spark, f"{data_dir.rstrip('/')}/registry_events.parquet", model_name, evaluate,
                           f"{folder}/evaluation_log", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/evaluation_log").select(*columns)
+    return spark.read.parquet(f"{folder}/evaluation_log").withColumn("version", F.col("version").cast("bigint")).select(*columns)
 
 
 def evaluate_on_promotion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

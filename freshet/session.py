@@ -8,7 +8,6 @@ laptops work without set-up.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,8 +61,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    path = f"{checkpoint_root(spark)}/freshet/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root for one run of a job."""
+    return f"{checkpoint_root(spark)}/freshet/{job}/{uuid.uuid4().hex}"

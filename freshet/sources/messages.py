@@ -21,6 +21,12 @@ PAYLOAD_SCHEMA = (
 )
 
 
+def object_keys(value: Column) -> Column:
+    """Keys of a text that is one JSON object; null for anything else, also if something follows the object."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    return F.when(alone, F.json_object_keys(value))
+
+
 def has_key(keys: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False))
 
@@ -33,7 +39,7 @@ def decode(messages: DataFrame, value: str = "value", topic: str = "topic") -> D
     (training_completed = true), else ``other``; a value that is not one JSON
     object is ``other`` and ``corrupt``.
     """
-    keys = F.json_object_keys(F.col(value))
+    keys = object_keys(F.col(value))
     p = F.from_json(F.col(value), PAYLOAD_SCHEMA)
     t = F.col(topic)
     d = messages.withColumn("_keys", keys).withColumn("_p", p)
@@ -51,7 +57,7 @@ def decode(messages: DataFrame, value: str = "value", topic: str = "topic") -> D
         *messages.columns,
         kind.alias("kind"),
         k.isNull().alias("corrupt"),
-        F.col("_p.request_id").alias("request_id"),
+        F.when(F.col(value).rlike(r'"request_id"\s*:\s*"'), F.col("_p.request_id")).alias("request_id"),
         F.col("_p.label").alias("label"),
         F.json_array_length(F.get_json_object(F.col(value), "$.data")).alias("n_values"),
         F.col("_p.prediction").alias("prediction"),
@@ -61,14 +67,16 @@ def decode(messages: DataFrame, value: str = "value", topic: str = "topic") -> D
     )
 
 
-def valid_requests(decoded: DataFrame) -> DataFrame:
+def valid_requests(decoded: DataFrame, data: bool = True) -> DataFrame:
     """Requests with an id and 784 numbers; the lowest offset of each request_id counts.
 
-    Returns request_id, msg_offset, topic_partition, label, data.
+    Returns request_id, msg_offset, topic_partition, label and, if asked for, data:
+    jobs that only count or match requests don't shuffle their pixels.
     """
+    columns = ["msg_offset", "topic_partition", "label"] + ["data"] * data
     reqs = decoded.where((F.col("kind") == "request") & F.col("request_id").isNotNull() & F.col("data").isNotNull())
     first = reqs.groupBy("request_id").agg(
-        F.min_by(F.struct("msg_offset", "topic_partition", "label", "data"), "msg_offset").alias("_r")
+        F.min_by(F.struct(*columns), "msg_offset").alias("_r")
     )
     return first.select("request_id", "_r.*")
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freshet.sources.messages import object_keys
+
 
 def _typed(raw: Column, dtype: T.DataType) -> Column:
     return raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)
@@ -19,7 +21,7 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
 
 def parse_records(lines: DataFrame, schema: T.StructType, payload: str = "payload", key: str = "record_id") -> DataFrame:
     """Every line with ``reason`` (null when accepted) and the schema's columns, typed."""
-    keys = F.json_object_keys(F.col(payload)).alias("_keys")
+    keys = object_keys(F.col(payload)).alias("_keys")
     values = F.from_json(F.col(payload), T.MapType(T.StringType(), T.StringType())).alias("_m")
     # The parse runs inside a generator: filters on its output cannot be pushed
     # below it, so the payload is parsed once per line rather than once per check.

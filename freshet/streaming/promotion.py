@@ -10,12 +10,12 @@ evaluates no version twice.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.sources.state import read_state
 from freshet.streaming.ingest import stream_source
 
 REGISTRY_SCHEMA = ("event_id bigint, model_name string, version bigint, event_type string, stage string, "
@@ -23,13 +23,8 @@ REGISTRY_SCHEMA = ("event_id bigint, model_name string, version bigint, event_ty
 
 
 def _logged_versions(spark: SparkSession, log: str) -> set[int]:
-    local = log.removeprefix("file:")
-    if "://" not in local and not os.path.exists(local):
-        return set()
-    try:
-        return {int(r[0]) for r in spark.read.parquet(log).select("version").distinct().collect()}
-    except Exception:
-        return set()
+    logged = read_state(spark, log, "version bigint")
+    return set() if logged is None else {int(r[0]) for r in logged.distinct().collect()}
 
 
 def evaluate_on_promotion(spark: SparkSession, registry: str, model_name: str,
