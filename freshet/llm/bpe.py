@@ -25,7 +25,7 @@ from freshet.llm.words import coded_words, slices, text_function
 
 #: Most frequent words that are compiled into the lexicon.
 LEXICON_WORDS = 32_768
-NO_MERGE = np.iinfo(np.int64).max
+NO_MERGE = np.iinfo(np.int32).max
 
 
 def _byte_letters() -> list[str]:
@@ -56,13 +56,15 @@ class Vocabulary:
             self.pieces[k] = piece
         self.pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         letters = _byte_letters()
-        self.inner = np.array([ids[c] for c in letters])
-        self.last = np.array([ids[c + end] for c in letters])
+        self.inner = np.array([ids[c] for c in letters], np.int32)
+        self.last = np.array([ids[c + end] for c in letters], np.int32)
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
         order = np.argsort(keys)
-        self.keys, self.ranks = keys[order], order
-        self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
+        self.keys, self.ranks = keys[order], order.astype(np.int32)
+        self.merged = np.array([ids[a + b] for a, b in pairs], np.int32)
+        # ranks of all pairs of bytes, within a word and at its end: most pairs looked up are these
+        self.byte_ranks = np.stack([self._rank(np.repeat(self.inner, 256), np.tile(x, 256)) for x in (self.inner, self.last)])
 
     @cached_property
     def _split(self) -> regex.Pattern:
@@ -96,7 +98,7 @@ class Vocabulary:
         return np.concatenate(found).astype(np.int64), np.array([len(x) for x in found])
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.ranks[at], NO_MERGE)
 
@@ -107,13 +109,16 @@ class Vocabulary:
         """
         data, bounds = _bytes_of(parts)
         lengths = np.diff(bounds)
-        symbol, part = self.inner[data], np.repeat(np.arange(len(parts)), lengths)
+        symbol, part = self.inner[data], np.repeat(np.arange(len(parts), dtype=np.int32), lengths)
         ends = np.cumsum(lengths) - 1
         symbol[ends] = self.last[data[ends]]
-        rank = np.full(len(symbol), NO_MERGE)
-        joint = np.flatnonzero(part[1:] == part[:-1])
-        rank[joint] = self._rank(symbol[joint], symbol[joint + 1])
-        place = np.arange(len(symbol))
+        rank = np.full(len(symbol), NO_MERGE, np.int32)
+        if len(data):
+            pair = data[:-1].astype(np.int32) << 8 | data[1:]
+            pair[ends[lengths > 1] - 1] += 1 << 16
+            rank[:-1] = self.byte_ranks.ravel()[pair]
+            rank[ends] = NO_MERGE
+        place = np.arange(len(symbol), dtype=np.int32)
         out_symbol, out_part, out_place = [], [], []
         while len(symbol):
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
