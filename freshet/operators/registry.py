@@ -2,12 +2,11 @@
 
 The registry is an append-only event log (``register``, ``describe``,
 ``transition``).  Replaying it one event at a time would be a sequential
-scan; instead the final state is derived with set operations.  A version's
-stage is set by its own last ``register`` / ``transition`` event, unless a
-later transition of another version of the same name to that stage archives
-it (``archive_existing``).  Those later events are found with one ordered
-window per (model name, stage) over a timeline holding each version's last
-own event and every archiving event, so no pairs of versions are formed.
+scan; instead the states are derived with set operations.  A version moves by
+its own ``register`` and ``transition`` events, and to ``Archived`` when
+another version enters its stage with ``archive_existing`` before its own next
+move.  Those events are found with one ordered window per (model name, stage),
+so no pairs of versions are formed.
 """
 
 from __future__ import annotations
@@ -32,32 +31,31 @@ def version_stages(events: DataFrame) -> DataFrame:
     )
     ev = ev.join(registered.select(NAME, VERSION), [NAME, VERSION], "left_semi")
 
+    # Each version's own moves, and the next of them
+    of_version = Window.partitionBy(NAME, VERSION).orderBy("_key")
     own = ev.where(F.col("event_type").isin("register", "transition")).select(
-        NAME, VERSION, "event_ts", "event_id",
-        F.when(F.col("event_type") == "register", F.lit("None")).otherwise(F.col("stage")).alias("stage"),
-    )
-    last_own = own.groupBy(NAME, VERSION).agg(
-        F.max_by(F.struct("stage", "event_ts", "event_id"), F.struct("event_ts", "event_id")).alias("_last")
-    ).select(NAME, VERSION, "_last.*")
-
-    archiving = ev.where((F.col("event_type") == "transition") & F.coalesce(F.col("archive_existing"), F.lit(False)))
-    timeline = last_own.select(NAME, "stage", "event_ts", "event_id", VERSION, F.lit(False).alias("_archives")).unionByName(
-        archiving.select(NAME, "stage", "event_ts", "event_id", F.lit(None).cast("bigint").alias(VERSION),
-                         F.lit(True).alias("_archives"))
-    )
-    # At an equal key the archiving copy of a version's own event sorts first, so it
-    # never counts as "later" for that version.
-    later = Window.partitionBy(NAME, "stage").orderBy("event_ts", "event_id", F.col("_archives").desc()).rowsBetween(
-        1, Window.unboundedFollowing
-    )
-    timeline = timeline.withColumn("_archived_at", F.min(F.when(F.col("_archives"), F.col("event_ts"))).over(later))
-    state = timeline.where(~F.col("_archives")).select(
-        NAME, VERSION,
-        F.when(F.col("_archived_at").isNotNull() & (F.col("stage") != "Archived"), F.lit("Archived"))
-        .otherwise(F.col("stage")).alias("stage"),
-        F.when(F.col("_archived_at").isNotNull() & (F.col("stage") != "Archived"), F.col("_archived_at"))
-        .otherwise(F.col("event_ts")).alias("changed_at"),
-    )
+        NAME, VERSION, "_key", F.when(F.col("event_type") == "register", F.lit("None")).otherwise(F.col("stage")).alias("stage"),
+        F.lit(False).alias("_archives"),
+    ).withColumn("_next", F.lead("_key").over(of_version))
+    archiving = ev.where((F.col("event_type") == "transition") & F.coalesce(F.col("archive_existing"), F.lit(False))).select(
+        NAME, "stage", "_key", F.lit(True).alias("_archives"))
+    # Latest first, so that the rows before one are later events.  At an equal key the archiving
+    # copy of a version's own event comes second and never counts as later for that version.
+    later = Window.partitionBy(NAME, "stage").orderBy(F.desc("_key"), "_archives").rowsBetween(Window.unboundedPreceding, -1)
+    archived = F.last(F.when(F.col("_archives"), F.col("_key")), ignorenulls=True).over(later)
+    moves = own.unionByName(archiving, allowMissingColumns=True).withColumn("_archived", archived).where(~F.col("_archives"))
+    out = (F.col("stage") != "Archived") & F.col("_archived").isNotNull() & (
+        F.col("_next").isNull() | (F.col("_archived") < F.col("_next")))
+    steps = moves.select(NAME, VERSION, F.explode(F.array_compact(F.array(
+        F.struct("_key", "stage"),
+        F.when(out, F.struct(F.col("_archived").alias("_key"), F.lit("Archived").alias("stage"))),
+    ))).alias("_s")).select(NAME, VERSION, "_s.*")
+    # A move to the stage that a version already has changes nothing
+    before = F.lag(F.struct("stage")).over(of_version)
+    changes = steps.withColumn("_before", before).where(
+        F.col("_before").isNull() | ~F.col("_before.stage").eqNullSafe(F.col("stage")))
+    state = changes.groupBy(NAME, VERSION).agg(
+        F.max_by(F.struct("stage", F.col("_key.event_ts").alias("changed_at")), "_key").alias("_s")).select(NAME, VERSION, "_s.*")
     described = ev.where(F.col("event_type") == "describe").groupBy(NAME, VERSION).agg(
         F.max_by("description", "_key").alias("description")
     )

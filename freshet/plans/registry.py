@@ -30,27 +30,27 @@ reg AS (SELECT model_name, version, run_id FROM (
           SELECT *, row_number() OVER (PARTITION BY model_name, version ORDER BY event_ts, event_id) AS k
           FROM ev WHERE event_type = 'register') WHERE k = 1),
 own AS (SELECT e.model_name, e.version, CASE WHEN e.event_type = 'register' THEN 'None' ELSE e.stage END AS stage,
-               e.event_ts, e.event_id,
-               row_number() OVER (PARTITION BY e.model_name, e.version ORDER BY e.event_ts DESC, e.event_id DESC) AS k
+               {'t': e.event_ts, 'i': e.event_id} AS k,
+               lead({'t': e.event_ts, 'i': e.event_id}) OVER (
+                 PARTITION BY e.model_name, e.version ORDER BY e.event_ts, e.event_id) AS following
         FROM ev e JOIN reg USING (model_name, version) WHERE e.event_type IN ('register', 'transition')),
-lastown AS (SELECT * FROM own WHERE k = 1),
-arch AS (SELECT e.model_name, e.version, e.stage, e.event_ts, e.event_id
+arch AS (SELECT e.model_name, e.stage, {'t': e.event_ts, 'i': e.event_id} AS k
          FROM ev e JOIN reg USING (model_name, version) WHERE e.event_type = 'transition' AND e.archive_existing),
-hit AS (SELECT l.model_name, l.version,
-               (SELECT min(a.event_ts) FROM arch a
-                WHERE a.model_name = l.model_name AND a.stage = l.stage AND a.version <> l.version
-                  AND (a.event_ts > l.event_ts OR (a.event_ts = l.event_ts AND a.event_id > l.event_id))) AS archived_at
-        FROM lastown l),
+steps AS (SELECT model_name, version, stage, k FROM own
+          UNION ALL
+          SELECT o.model_name, o.version, 'Archived', min(a.k)
+          FROM own o JOIN arch a ON a.model_name = o.model_name AND a.stage = o.stage AND a.k > o.k
+                                    AND (o.following IS NULL OR a.k < o.following)
+          WHERE o.stage <> 'Archived' GROUP BY o.model_name, o.version, o.k),
+moved AS (SELECT *, lag({'s': stage}) OVER (PARTITION BY model_name, version ORDER BY k) AS before FROM steps),
+changed AS (SELECT *, row_number() OVER (PARTITION BY model_name, version ORDER BY k DESC) AS back
+            FROM moved WHERE before IS NULL OR before.s IS DISTINCT FROM stage),
 descr AS (SELECT model_name, version, description FROM (
             SELECT *, row_number() OVER (PARTITION BY model_name, version ORDER BY event_ts DESC, event_id DESC) AS k
             FROM ev WHERE event_type = 'describe') WHERE k = 1),
 stages AS (
-  SELECT l.model_name, l.version,
-         CASE WHEN h.archived_at IS NOT NULL AND l.stage <> 'Archived' THEN 'Archived' ELSE l.stage END AS stage,
-         CASE WHEN h.archived_at IS NOT NULL AND l.stage <> 'Archived' THEN h.archived_at ELSE l.event_ts END AS changed_at,
-         d.description, r.run_id
-  FROM lastown l JOIN hit h USING (model_name, version) JOIN reg r USING (model_name, version)
-  LEFT JOIN descr d USING (model_name, version))"""
+  SELECT c.model_name, c.version, c.stage, c.k.t AS changed_at, d.description, r.run_id
+  FROM changed c JOIN reg r USING (model_name, version) LEFT JOIN descr d USING (model_name, version) WHERE c.back = 1)"""
 
 MODEL_STAGES_SQL = _STAGES_SQL + "\nSELECT * FROM stages\n"
 
