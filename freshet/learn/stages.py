@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -23,9 +24,9 @@ from freshet.operators import categories, scaling
 
 
 class ColumnCrosser(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``<a>_<b>`` = ``"<a>-<b>"`` for each pair (null when either part is null)."""
+    """Adds ``<a>_<b>`` = ``"<a>-<b>"`` for each pair or longer list of columns (null when any part is null)."""
 
-    pairs = Param(Params._dummy(), "pairs", "JSON list of [a, b] column pairs", TypeConverters.toString)
+    pairs = Param(Params._dummy(), "pairs", "JSON list of lists of columns to cross", TypeConverters.toString)
 
     @keyword_only
     def __init__(self, pairs: str = "[]"):
@@ -33,8 +34,7 @@ class ColumnCrosser(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        pairs = json.loads(self.getOrDefault(self.pairs))
-        return df.select("*", *[categories.cross(F.col(a), F.col(b)).alias(f"{a}_{b}") for a, b in pairs])
+        return categories.with_crosses(df, json.loads(self.getOrDefault(self.pairs)))
 
 
 class ZeroRangeMinMaxScaler(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -86,11 +86,8 @@ class FirstAppearanceIndexer(Estimator, HasInputCols, DefaultParamsReadable, Def
     def _fit(self, df: DataFrame) -> "FirstAppearanceIndexerModel":
         cols = self.getInputCols()
         vocab = categories.fit_vocabularies(df, cols, F.col(self.getOrDefault(self.orderCol)))
-        rows = vocab.where(F.col("code") < F.lit(categories.MAP_LITERAL_ENTRIES)).collect()
-        if vocab.count() > len(rows):
-            raise ValueError("vocabulary too large to keep in a model; use operators.categories.encode with a table")
         labels: dict[str, list[str]] = {c: [] for c in cols}
-        for r in sorted(rows, key=lambda r: (r["column_name"], r["code"])):
+        for r in sorted(vocab.select("column_name", "value", "code").collect(), key=lambda r: (r["column_name"], r["code"])):
             labels[r["column_name"]].append(r["value"])
         model = FirstAppearanceIndexerModel(vocabulary=json.dumps(labels),
                                             handleInvalid=self.getOrDefault(self.handleInvalid))
@@ -113,18 +110,16 @@ class FirstAppearanceIndexerModel(Model, HasInputCols, DefaultParamsReadable, De
         return json.loads(self.getOrDefault(self.vocabulary))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        labels = self.labels()
         mode = self.getOrDefault(self.handleInvalid)
-        codes = {}
-        for c in self.getInputCols():
-            entries = [x for i, v in enumerate(labels.get(c, [])) for x in (F.lit(v), F.lit(i).cast("bigint"))]
-            codes[c] = F.element_at(F.create_map(*entries), F.col(c).cast("string")) if entries else F.lit(None).cast("bigint")
-        unseen = F.coalesce(*[F.when(F.col(c).isNotNull() & codes[c].isNull(), F.lit(c)) for c in codes])
-        out = df.withColumn("_unseen", unseen)
+        entries = [(c, v, i) for c, values in self.labels().items() for i, v in enumerate(values)]
+        columns = [pa.array([e[k] for e in entries], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
+        # An Arrow table has a known size, by which Spark decides whether to broadcast it.
+        vocabulary = df.sparkSession.createDataFrame(pa.table(columns, ["column_name", "value", "code"]))
+        out = categories.encode(df, vocabulary, self.getInputCols(), unseen="flag")
         if mode == "skip":
-            out = out.where(F.col("_unseen").isNull())
+            out = out.where(F.col("unseen_column").isNull())
         elif mode == "error":
             # In a filter the check is evaluated for every row; a dropped column would be pruned.
-            out = out.where(F.when(F.col("_unseen").isNotNull(), F.raise_error(
-                F.concat(F.lit("unseen value in "), F.col("_unseen")))).otherwise(F.lit(True)))
-        return out.select(*[codes[c].alias(c) if c in codes else F.col(c) for c in df.columns])
+            out = out.where(F.when(F.col("unseen_column").isNotNull(), F.raise_error(
+                F.concat(F.lit("unseen value in "), F.col("unseen_column")))).otherwise(F.lit(True)))
+        return out.select(*df.columns)

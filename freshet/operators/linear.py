@@ -2,16 +2,18 @@
 
 ``model_coefficients`` holds one row per (model_name, version, class_index,
 term) with a weight; a score is the ``intercept`` weight plus the sum of
-weight x feature over the other terms, an absent term weighing 0.  A model's
+weight x feature over the other terms, an absent term weighing 0.  One model's
 coefficients are its parameters, bounded by its size and not by the data, so
-they are loaded to the driver (behind a row limit) and applied as literal
-expressions: scoring is a projection that stays in generated code.  Dense
-many-class models (the digit classifier) are applied with NumPy on Arrow
-batches instead, with the weight matrices broadcast once.
+they are loaded to the driver and applied as literal expressions: scoring is a
+projection that stays in generated code.  Dense many-class models (the digit
+classifier) are applied with NumPy on Arrow batches instead, with the weight
+matrices broadcast.  Versions pile up over time, so jobs over all of them load
+a slice of versions at a time (:func:`version_slices`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTERCEPT = "intercept"
-MAX_COEFFICIENT_ROWS = 5_000_000
+#: Coefficients that are loaded and broadcast in one go.
+COEFFICIENTS_AT_ONCE = 1_000_000
+#: Scores that a task holds in memory at a time.
+SCORES_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,11 +52,28 @@ class LinearModel:
         return expr
 
 
+def version_slices(coefficients: DataFrame, names: list[str], versions: list[int] | None = None,
+                   most: int | None = None) -> Iterator[list[int]]:
+    """The versions of the named models in order, cut where a slice would pass ``most`` coefficients."""
+    most = most or COEFFICIENTS_AT_ONCE
+    chosen = coefficients.where(F.col("model_name").isin(names))
+    if versions is not None:
+        chosen = chosen.where(F.col("version").isin(versions))
+    held, size = [], 0
+    for row in chosen.groupBy("version").agg(F.count(F.lit(1)).alias("n")).orderBy("version").toLocalIterator():
+        if held and size + row["n"] > most:
+            yield held
+            held, size = [], 0
+        held.append(row["version"])
+        size += row["n"]
+    if held:
+        yield held
+
+
 def load_models(
     coefficients: DataFrame,
     names: list[str] | None = None,
     versions: list[int] | None = None,
-    max_rows: int = MAX_COEFFICIENT_ROWS,
 ) -> list[LinearModel]:
     """Load the chosen models' coefficients (repeated rows are copies and count once)."""
     df = coefficients
@@ -62,11 +84,8 @@ def load_models(
     df = df.select("model_name", "version", "class_index", "term", "weight").dropDuplicates(
         ["model_name", "version", "class_index", "term"]
     )
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} coefficient rows selected; narrow the model set")
     grouped: dict[tuple, dict[str, float]] = {}
-    for r in rows:
+    for r in df.collect():
         grouped.setdefault((r["model_name"], r["version"], r["class_index"]), {})[r["term"]] = float(r["weight"])
     return [LinearModel(n, int(v), w, c) for (n, v, c), w in sorted(grouped.items(), key=lambda kv: (kv[0][0], kv[0][1], kv[0][2] or 0))]
 
@@ -113,14 +132,18 @@ def score_many(df: DataFrame, models: list[LinearModel], terms: list[str], keep:
         for pdf in batches:
             x = pdf[terms].to_numpy(dtype=np.float64, na_value=np.nan)
             missing = np.isnan(x)
-            scores = np.where(missing, 0.0, x) @ w + b
-            ok = (missing.astype(np.float64) @ used) == 0
-            rows, cols = np.nonzero(ok)
-            out = {k: pdf[k].to_numpy()[rows] for k in keep}
-            out["model_name"] = names[cols]
-            out["version"] = versions[cols]
-            out["score"] = scores[rows, cols]
-            yield pd.DataFrame(out)
+            x = np.where(missing, 0.0, x)
+            step = max(1, SCORES_AT_ONCE // max(1, len(x)))
+            for start in range(0, len(b), step):
+                some = slice(start, start + step)
+                scores = x @ w[:, some] + b[some]
+                ok = (missing.astype(np.float64) @ used[:, some]) == 0
+                rows, cols = np.nonzero(ok)
+                out = {k: pdf[k].to_numpy()[rows] for k in keep}
+                out["model_name"] = names[some][cols]
+                out["version"] = versions[some][cols]
+                out["score"] = scores[rows, cols]
+                yield pd.DataFrame(out)
 
     return df.select(*keep, *[F.col(t).cast("double").alias(t) for t in terms]).mapInPandas(score_batches, schema)
 
@@ -147,13 +170,10 @@ class ClassModelSet:
 
 def load_class_models(coefficients: DataFrame, name: str, dims: int, prefix: str = "p",
                       versions: list[int] | None = None) -> ClassModelSet:
-    """Gather every version of a many-class model into dense arrays, terms ``<prefix>0..``."""
-    models = load_models(coefficients, [name], versions)
+    """Gather versions of a many-class model into dense arrays, terms ``<prefix>0..``; none found gives an empty set."""
+    models = [m for m in load_models(coefficients, [name], versions) if m.class_index is not None]
     found = sorted({m.version for m in models})
-    classes = sorted({m.class_index for m in models if m.class_index is not None})
-    if not found or not classes:
-        raise LookupError(f"no coefficients for {name}")
-    k = max(classes) + 1
+    k = max((m.class_index for m in models), default=-1) + 1
     w = np.zeros((len(found), k, dims))
     b = np.zeros((len(found), k))
     pos = {v: i for i, v in enumerate(found)}

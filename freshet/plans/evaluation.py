@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshet.functions.telemetry import FAILURE_HORIZON, FEATURES, READING_COLUMNS, WINDOW_LENGTH
-from freshet.operators import linear, metrics, scaling, sequences
+from freshet.operators import linear, metrics, registry, scaling, sequences
 from freshet.plans.sqltext import minmax_select, scaled_columns, tiebreak_order
 from freshet.session import run_folder
 from freshet.sources.tables import read_table
@@ -71,8 +71,12 @@ def scored_units(spark: SparkSession, data_dir: str, names: list[str] | None = N
     coefficients = _coefficients(spark, data_dir)
     if names is None:
         names = telemetry_model_names(coefficients)
-    models = [m for m in linear.load_models(coefficients, names, versions) if m.class_index is None]
-    return linear.score_many(_units(spark, data_dir), models, TELEMETRY_TERMS, ["unit_id", "rul", "label"])
+    units, keep = _units(spark, data_dir), ["unit_id", "rul", "label"]
+    fixed = coefficients.where(F.col("class_index").isNull())
+    scored = linear.score_many(units, [], TELEMETRY_TERMS, keep)
+    for some in linear.version_slices(fixed, names, versions):
+        scored = scored.unionByName(linear.score_many(units, linear.load_models(fixed, names, some), TELEMETRY_TERMS, keep))
+    return scored
 
 
 def _classified(spark: SparkSession, data_dir: str, versions: list[int] | None = None) -> DataFrame:
@@ -182,6 +186,26 @@ def version_average(spark: SparkSession, data_dir: str, model_name: str = "rul_l
     )
 
 
+def promotion_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every promotion of a telemetry model to Production, beside the version promoted before it.
+
+    ``value`` is the accuracy of a failure classifier and the mean absolute error of
+    a regressor on the evaluation units; ``improved`` is null where one is unknown.
+    """
+    is_classifier = F.col("model_name") == F.lit(FAILURE_MODEL)
+    right = ((F.col("score") > 0) == (F.col("rul") <= FAILURE_HORIZON)).cast("double")
+    values = scored_units(spark, data_dir).groupBy("model_name", "version").agg(
+        F.avg(F.when(is_classifier, right).otherwise(F.abs(F.col("rul") - F.col("score")))).alias("value"))
+    promoted = registry.distinct_events(read_table(spark, data_dir, "registry_events")).where(
+        (F.col("event_type") == "transition") & (F.col("stage") == "Production") & (F.col("model_name") != DIGIT_MODEL))
+    in_order = Window.partitionBy("model_name").orderBy("event_ts", "event_id")
+    gain = F.when(is_classifier, F.col("value") > F.col("previous_value")).otherwise(F.col("value") < F.col("previous_value"))
+    return promoted.join(values, ["model_name", "version"], "left").select(
+        "model_name", F.row_number().over(in_order).cast("bigint").alias("promotion"), "version", "value",
+        F.lag("version").over(in_order).alias("previous_version"), F.lag("value").over(in_order).alias("previous_value"),
+    ).withColumn("improved", gain)
+
+
 COMPARED_VERSIONS = [("rul_loss_0", 5), ("rul_loss_15", 57), ("rul_loss_25", 47), ("rul_loss_15", 45)]
 
 
@@ -282,11 +306,19 @@ def digit_log_loss(images: DataFrame, models: linear.ClassModelSet) -> DataFrame
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-entropy of every failure classifier version on test units and every digit model on the images."""
-    failure = metrics.binary_log_loss(_classified(spark, data_dir), "label", "probability", ["model_name", "version"])
-    digits = linear.load_class_models(_coefficients(spark, data_dir), DIGIT_MODEL, PIXELS)
+    """Cross-entropy of every failure classifier version on test units and every digit model on the images.
+
+    Digit models are loaded a slice of versions at a time, and each slice's losses are written before the next.
+    """
+    losses = metrics.binary_log_loss(_classified(spark, data_dir), "label", "probability", ["model_name", "version"])
+    coefficients = _coefficients(spark, data_dir)
     images = read_table(spark, data_dir, "digit_images", ["pixels", "label"])
-    return failure.unionByName(digit_log_loss(images, digits))
+    folder = run_folder(spark, "digit_log_loss")
+    for k, versions in enumerate(linear.version_slices(coefficients, [DIGIT_MODEL])):
+        found = digit_log_loss(images, linear.load_class_models(coefficients, DIGIT_MODEL, PIXELS, versions=versions))
+        found.write.parquet(f"{folder}/{k}")
+        losses = losses.unionByName(spark.read.schema(found.schema).parquet(f"{folder}/{k}"))
+    return losses
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -317,6 +349,22 @@ SELECT model_name, version, unit_id,
 FROM scores
 """
 
+PROMOTION_GAIN_SQL = _UNITS_SQL + """,
+worth AS (SELECT model_name, version,
+                 CASE WHEN model_name = 'turbofan_failure_cls' THEN avg(CAST((score > 0) = (rul <= 30) AS INTEGER))
+                      ELSE avg(abs(rul - score)) END AS value
+          FROM scores GROUP BY model_name, version),
+promoted AS (SELECT model_name, version, event_ts, min(event_id) AS event_id FROM registry_events
+             WHERE event_type = 'transition' AND stage = 'Production' AND model_name <> 'digit_cls'
+             GROUP BY model_name, version, event_ts, archive_existing, description, run_id),
+gains AS (SELECT p.model_name, row_number() OVER w AS promotion, p.version, value,
+                 lag(p.version) OVER w AS previous_version, lag(value) OVER w AS previous_value
+          FROM promoted p LEFT JOIN worth USING (model_name, version)
+          WINDOW w AS (PARTITION BY p.model_name ORDER BY event_ts, event_id))
+SELECT *, CASE WHEN model_name = 'turbofan_failure_cls' THEN value > previous_value ELSE value < previous_value END AS improved
+FROM gains
+"""
+
 _COUNTS_SQL = _UNITS_SQL + """,
 cls AS (SELECT version, label, CASE WHEN p > 0.5 THEN 1 ELSE 0 END AS pred FROM scores
         WHERE model_name = 'turbofan_failure_cls'),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.operators import linear, ranking
+from freshet.operators import ranking
 from freshet.sources import messages as msg
 from freshet.sources.state import read_state
 from freshet.sources.topics import publish, read_topics
@@ -51,14 +51,19 @@ def _write_state(spark: SparkSession, rows: list[tuple], schema: str, path: str,
     spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def _new_requests(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    return msg.decode(read_topics(spark, source, max_per_trigger=max_files_per_trigger))
+def _new_requests(spark: SparkSession, source: str | None, max_files_per_trigger: int | None,
+                  bootstrap_servers: str | None) -> DataFrame:
+    return msg.decode(read_topics(spark, source, bootstrap_servers, [msg.REQUEST_TOPIC, msg.CONTROL_TOPIC], max_files_per_trigger))
 
 
-def count_trigger(spark: SparkSession, source: str, out: str, checkpoint: str, every: int = 200,
-                  max_files_per_trigger: int | None = None):
-    """Emit ``{retrain: true, batch_id}`` after every ``every`` first-delivered valid requests."""
-    decoded = _new_requests(spark, source, max_files_per_trigger)
+def count_trigger(spark: SparkSession, source: str | None, out: str, checkpoint: str, every: int = 200,
+                  max_files_per_trigger: int | None = None, bootstrap_servers: str | None = None,
+                  available_now: bool = True):
+    """Emit ``{retrain: true, batch_id}`` after every ``every`` first-delivered valid requests.
+
+    Reads and orders on a broker if ``bootstrap_servers`` is given, and runs until stopped unless ``available_now``.
+    """
+    decoded = _new_requests(spark, source, max_files_per_trigger, bootstrap_servers)
     requests = decoded.where((F.col("kind") == "request") & F.col("request_id").isNotNull() & F.col("data").isNotNull())
     requests = requests.select("request_id", "msg_offset")
 
@@ -76,28 +81,31 @@ def count_trigger(spark: SparkSession, source: str, out: str, checkpoint: str, e
         orders.write.mode("overwrite").parquet(f"{out}/orders/batch={batch_id}")
         publish(orders.select(F.lit(msg.CONTROL_TOPIC).alias("topic"),
                               F.to_json(F.struct(F.lit(True).alias("retrain"), "batch_id")).alias("value")),
-                f"{out}/published/batch={batch_id}")
+                f"{out}/published/batch={batch_id}", bootstrap_servers)
         _write_state(spark, [(int(total),)], "counted bigint", f"{out}/counter", batch_id)
         numbered.unpersist()
         firsts.unpersist()
 
-    query = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    _run(requests, handle, checkpoint, available_now)
 
 
-def online_scorer(spark: SparkSession, source: str, models: linear.ClassModelSet, default_version: int | None,
-                  out: str, checkpoint: str, max_files_per_trigger: int | None = None):
+def online_scorer(spark: SparkSession, source: str | None, coefficients: DataFrame, default_version: int | None,
+                  out: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                  bootstrap_servers: str | None = None, available_now: bool = True):
     """Score each first-delivered request with the version in force and publish ``{request_id, prediction}``.
 
     The version in force comes from completion messages with a lower offset in
-    the same topic partition, carried across batches; weights of every version
-    are broadcast once, so a swap costs nothing but takes effect between rows
-    in offset order, exactly as announced.
+    the same topic partition, carried across batches; a swap takes effect
+    between rows in offset order, exactly as announced.  Each batch loads the
+    versions that it needs from ``coefficients``.
+
+    Reads and answers on a broker if ``bootstrap_servers`` is given, and runs
+    until stopped unless ``available_now``.
     """
     from freshet.operators import asof
-    from freshet.plans.messages import predict_digits
+    from freshet.plans.messages import predict_digits, reply_messages
 
-    decoded = _new_requests(spark, source, max_files_per_trigger)
+    decoded = _new_requests(spark, source, max_files_per_trigger, bootstrap_servers)
     valid = (F.col("kind") == "request") & F.col("request_id").isNotNull() & F.col("data").isNotNull()
     completed = (F.col("kind") == "completed") & F.col("model_version").isNotNull()
     relevant = decoded.where(valid | completed).select(
@@ -115,16 +123,19 @@ def online_scorer(spark: SparkSession, source: str, models: linear.ClassModelSet
             f"{out}/seen", batch_id)
         found = asof.in_force(reqs, announcements, "model_version")
         found = found.withColumn("model_version", F.coalesce("model_version", F.lit(default_version).cast("bigint")))
-        predict_digits(found, models).write.mode("overwrite").parquet(f"{out}/scored/batch={batch_id}")
         # Replies come from the written scores, so the model runs once per batch.
-        publish(spark.read.parquet(f"{out}/scored/batch={batch_id}").select(
-            F.lit(msg.REQUEST_TOPIC).alias("topic"), F.to_json(F.struct("request_id", "prediction")).alias("value")),
-            f"{out}/replies/batch={batch_id}")
+        scored = predict_digits(found, coefficients, f"{out}/scored/batch={batch_id}")
+        publish(reply_messages(scored), f"{out}/replies/batch={batch_id}", bootstrap_servers)
         latest = announcements.groupBy("topic_partition").agg(F.max_by("model_version", "msg_offset").alias("model_version"))
         _write_state(spark, [tuple(r) for r in latest.collect()], "topic_partition int, model_version bigint",
                      f"{out}/versions", batch_id)
         for frame in (announcements, reqs, batch):
             frame.unpersist()
 
-    query = relevant.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    _run(relevant, handle, checkpoint, available_now)
+
+
+def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool) -> None:
+    """Run to the end of the input, or until stopped."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    (writer.trigger(availableNow=True) if available_now else writer).start().awaitTermination()

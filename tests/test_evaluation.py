@@ -15,6 +15,7 @@ from freshet.plans import evaluation, registry
 EVAL_JOBS = [
     "score_readings", "score_versions", "classification_report", "confusion_matrix", "regression_metrics",
     "binary_f1", "log_loss", "best_threshold", "version_average", "compare_models", "prediction_trace",
+    "promotion_gain",
 ]
 
 
@@ -35,6 +36,37 @@ def test_registry_job_matches_sql(spark, request, name, folder):
     assert_same_rows(getattr(registry, name)(spark, d), duck_for(d), getattr(registry, name.upper() + "_SQL"))
 
 
+def test_stages_equal_a_replay_of_one_event_after_another(spark, sf_dir):
+    events = reg_ops.distinct_events(spark.read.parquet(f"{sf_dir}/registry_events.parquet")).collect()
+    known = {(e.model_name, e.version) for e in events if e.event_type == "register"}
+    held = {}
+
+    def move(key, stage, at):
+        if key not in held or held[key][0] != stage:
+            held[key] = (stage, at)
+
+    for e in sorted(events, key=lambda e: (e.event_ts, e.event_id)):
+        key = (e.model_name, e.version)
+        if key not in known or e.event_type == "describe":
+            continue
+        if e.event_type == "transition" and e.archive_existing:
+            for other in [k for k, (stage, _) in held.items() if k != key and k[0] == key[0] and stage == e.stage]:
+                move(other, "Archived", e.event_ts)
+        move(key, "None" if e.event_type == "register" else e.stage, e.event_ts)
+    got = {(r.model_name, r.version): (r.stage, r.changed_at) for r in registry.model_stages(spark, sf_dir).collect()}
+    assert got == held
+
+
+def test_slices_of_versions_change_no_score(spark, sf_dir, monkeypatch):
+    whole = evaluation.log_loss(spark, sf_dir).orderBy("model_name", "version").collect()
+    monkeypatch.setattr(linear, "COEFFICIENTS_AT_ONCE", 20_000)
+    cut = list(linear.version_slices(spark.read.parquet(f"{sf_dir}/model_coefficients.parquet"), ["digit_cls"]))
+    assert len(cut) > 1
+    parts = evaluation.log_loss(spark, sf_dir).orderBy("model_name", "version").collect()
+    assert [tuple(r)[:3] for r in parts] == [tuple(r)[:3] for r in whole]
+    assert [r.logloss for r in parts] == pytest.approx([r.logloss for r in whole])
+
+
 def _pairs(spark, labels, preds):
     return spark.createDataFrame([Row(label=y, prediction=p) for y, p in zip(labels, preds)])
 

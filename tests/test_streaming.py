@@ -88,14 +88,13 @@ def test_count_trigger_stream_equals_batch_across_restart(spark, tmp_path):
 def test_online_scoring_stream_equals_batch_across_restart(spark, tmp_path):
     import os
 
-    from freshet.operators import linear
     from freshet.plans import messages
     from freshet.streaming.requests import online_scorer
 
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     src = str(tmp_path / "log")
     _split_log(spark, sf, src, 4)
-    models = linear.load_class_models(spark.read.parquet(f"{sf}/model_coefficients.parquet"), "digit_cls", 784)
+    models = spark.read.parquet(f"{sf}/model_coefficients.parquet")
     default = messages.registry_default_version(spark, sf)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     online_scorer(spark, src, models, default, out, ckpt, max_files_per_trigger=1)
@@ -103,6 +102,9 @@ def test_online_scoring_stream_equals_batch_across_restart(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/scored").select(*cols).collect())
     want = sorted(tuple(r) for r in messages.scored_requests(spark, sf).select(*cols).collect())
     assert got == want
+    in_force = messages.versions_in_force(spark, sf, messages.decoded_log(spark, sf), data=True)
+    sliced = messages.predict_digits(in_force, models, str(tmp_path / "sliced"), at_once=1)
+    assert sorted(tuple(r) for r in sliced.select(*cols).collect()) == want
     replies = spark.read.json(f"{out}/replies")
     assert replies.count() == len(got)
     online_scorer(spark, src, models, default, out, ckpt, max_files_per_trigger=1)
