@@ -1,8 +1,9 @@
 """Run history and model versions kept as append-only Parquet tables.
 
-``runs`` holds one row per run (experiment, parameters, metrics);
-``curves`` one row per (run, key, step) of a loss curve; ``model_events``
-mirrors a registry log (register, describe, transition).  Model artifacts are
+``runs`` holds one row per run (experiment, parameters, metrics) and
+``curves`` one row per (run, key, step) of a loss curve; all jobs share them.
+``model_events`` mirrors a registry log (register, describe, transition), so
+jobs that follow such a log also follow it.  Model artifacts are
 saved with MLlib's writers under ``models/<name>/<version>``.  A version is
 written (model first, then its events) under a key such as the trigger that
 produced it, so a replayed trigger finds its version instead of adding one.
@@ -14,10 +15,12 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freshet.session import checkpoint_root
 from freshet.sources.state import read_state
 
 RUN_SCHEMA = T.StructType([
@@ -48,14 +51,19 @@ EVENT_SCHEMA = T.StructType([
 
 
 class Tracker:
-    """Runs, curves and model versions under one root folder."""
+    """Model versions under a root folder, and the runs and loss curves of all jobs.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Runs go to ``history``, by default one folder under the session's
+    checkpoint root; each is a folder of its own, so jobs can log side by side.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = (history or f"{checkpoint_root(spark)}/freshet/run_log").rstrip("/")
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        found = read_state(self.spark, f"{self.root}/{name}", schema)
+    def _read(self, path: str, schema: T.StructType, nested: bool = False) -> DataFrame:
+        found = read_state(self.spark, path, schema, nested)
         return self.spark.createDataFrame([], schema) if found is None else found
 
     def log_run(self, experiment: str, params: dict, metrics: dict, curves: dict[str, list[float]] | None = None) -> str:
@@ -63,24 +71,48 @@ class Tracker:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = (run_id, experiment, now, {k: str(v) for k, v in params.items()},
                {k: float(v) for k, v in metrics.items() if v is not None})
-        self.spark.createDataFrame([row], RUN_SCHEMA).write.mode("append").parquet(f"{self.root}/runs")
+        self.spark.createDataFrame([row], RUN_SCHEMA).write.parquet(f"{self.log}/runs/{run_id}")
         points = [(run_id, k, i + 1, float(v)) for k, values in (curves or {}).items() for i, v in enumerate(values)]
         if points:
-            self.spark.createDataFrame(points, CURVE_SCHEMA).write.mode("append").parquet(f"{self.root}/curves")
+            self.spark.createDataFrame(points, CURVE_SCHEMA).write.parquet(f"{self.log}/curves/{run_id}")
         return run_id
 
     def runs(self) -> DataFrame:
-        return self._read("runs", RUN_SCHEMA)
+        return self._read(f"{self.log}/runs", RUN_SCHEMA, nested=True)
 
     def curves(self) -> DataFrame:
-        return self._read("curves", CURVE_SCHEMA)
+        return self._read(f"{self.log}/curves", CURVE_SCHEMA, nested=True)
+
+    def history(self) -> DataFrame:
+        """All parameters, metrics and loss curves as one long table.
+
+        ``kind`` is param, metric or curve; a parameter's ``text`` is as logged, and
+        its ``value`` is null unless it is a number.
+        """
+        runs = self.runs()
+        no_step, no_text = F.lit(None).cast("bigint").alias("step"), F.lit(None).cast("string").alias("text")
+        params = runs.select("experiment", "run_id", F.lit("param").alias("kind"), F.explode("params").alias("key", "text"))
+        params = params.select("experiment", "run_id", "kind", "key", no_step, F.col("text").try_cast("double").alias("value"), "text")
+        scores = runs.select("experiment", "run_id", F.lit("metric").alias("kind"), F.explode("metrics").alias("key", "value"))
+        scores = scores.select("experiment", "run_id", "kind", "key", no_step, "value", no_text)
+        curves = self.curves().join(runs.select("run_id", "experiment"), "run_id").select(
+            "experiment", "run_id", F.lit("curve").alias("kind"), "key", "step", "value", no_text)
+        return params.unionByName(scores).unionByName(curves)
+
+    @property
+    def events_path(self) -> str:
+        return f"{self.root}/model_events"
 
     def events(self) -> DataFrame:
-        return self._read("model_events", EVENT_SCHEMA)
+        return self._read(self.events_path, EVENT_SCHEMA)
 
     def model_path(self, name: str, version: int) -> str:
         return f"{self.root}/models/{name}/{version}"
 
+    def load(self, name: str, version: int):
+        """The model registered as ``version`` of ``name``."""
+        return DefaultParamsReader.loadParamsInstance(f"{self.model_path(name, version)}/model", self.spark)
+
     def version_for(self, name: str, trigger_key: str) -> int | None:
         row = self.events().where((F.col("model_name") == name) & (F.col("trigger_key") == trigger_key)).agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
@@ -109,7 +141,7 @@ class Tracker:
         if promote:
             rows.append((base + 2, name, version, "transition", "Production", True, None, run_id,
                          now + dt.timedelta(microseconds=1), trigger_key))
-        self.spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(f"{self.root}/model_events")
+        self.spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(self.events_path)
         return version
 
 

@@ -79,25 +79,11 @@ def wine_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.5, l1_
 
 def run_history(spark: SparkSession, data_dir: str, alphas: tuple[float, ...] = (0.1, 0.5, 1.0),
                 l1_ratio: float = 0.5) -> DataFrame:
-    """Train the wine model for several penalties and return every run's parameters, metrics and
-    per-iteration objective as one long table (experiment, run_id, kind, key, step, value)."""
-    wine = read_table(spark, data_dir, "wine_samples", ["sample_id", "quality"] + MEASUREMENTS)
-    complete = wine.dropna(subset=MEASUREMENTS).withColumn("part", split_part(F.col("sample_id"))).cache()
-    train, test = complete.where(F.col("part") == "train"), complete.where(F.col("part") == "test")
-    tracker = Tracker(spark, run_folder(spark, "run_history"))
-    assembler = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features")
+    """Train the wine model for several penalties, then list the runs of all training jobs.
+
+    One long table (experiment, run_id, kind, key, step, value, text) of
+    parameters, metrics and loss curves from the run log that the jobs share.
+    """
     for alpha in alphas:
-        model = fit_elastic_net(train, MEASUREMENTS, "quality", alpha, l1_ratio)
-        m = metrics.regression_metrics(model.transform(assembler.transform(test)), "quality", "prediction", []).first()
-        tracker.log_run("wine_quality", {"alpha": alpha, "l1_ratio": l1_ratio},
-                        {"rmse": m.rmse, "mae": m.mae, "r2": m.r2}, {"objective": list(model.summary.objectiveHistory)})
-    complete.unpersist()
-    runs = tracker.runs()
-    params = runs.select("experiment", "run_id", F.lit("param").alias("kind"), F.explode("params").alias("key", "text"))
-    params = params.select("experiment", "run_id", "kind", "key", F.lit(None).cast("bigint").alias("step"),
-                           F.col("text").try_cast("double").alias("value"))
-    scores = runs.select("experiment", "run_id", F.lit("metric").alias("kind"), F.explode("metrics").alias("key", "value"))
-    scores = scores.select("experiment", "run_id", "kind", "key", F.lit(None).cast("bigint").alias("step"), "value")
-    curves = tracker.curves().join(runs.select("run_id", "experiment"), "run_id").select(
-        "experiment", "run_id", F.lit("curve").alias("kind"), "key", "step", "value")
-    return params.unionByName(scores).unionByName(curves)
+        wine_elastic_net(spark, data_dir, alpha, l1_ratio)
+    return Tracker(spark, run_folder(spark, "run_history")).history()

@@ -54,7 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="freshet-checkpoints-")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="freshet-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
