@@ -73,7 +73,8 @@ def apply_rules(urls: DataFrame, rules: DataFrame, url: str = "url", default: st
     level = Window.partitionBy("range", "depth").orderBy("key", "turn").rowsBetween(Window.unboundedPreceding, 0)
     swept = swept.withColumn("inner", F.last("opened", ignorenulls=True).over(level))
     last = swept.where("opened is not null").groupBy("range", "depth").agg(F.max_by("opened", "key").alias("opened"))
-    ranges = events.select("range").distinct().join(last.select("depth").distinct())
+    asked = swept.where("turn = 1 and depth > 0").select("range", "depth")
+    ranges = asked.union(last.select("range", "depth")).distinct()
     carried = Window.partitionBy("depth").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     outer = ranges.join(last, ["range", "depth"], "left").select(
         "range", "depth", F.last("opened", ignorenulls=True).over(carried).alias("outer")
