@@ -1,93 +1,61 @@
-"""Removing passages that repeat across documents, by pairwise alignment of lines.
-
-A line's first holder is the document with the smallest id that has it.  A later
-document is paired with the first holders of its lines, so a line that a
-million documents share makes a million pairs and not their square.  A pair is
-aligned if the lines it shares hold enough words to be rare: short lines recur
-by chance, a passage of many words doesn't, however often it was copied.
-
-Alignment is patience diff: lines that occur once in either document and in the
-same order anchor it, and between anchors the search goes on.  Aligned lines
-that follow each other in both documents form a block; blocks of enough words
-are deleted from the later document.  First holders keep theirs, so nothing is
-lost altogether.
+"""Removing passages that repeat across documents.
+
+A passage is a block of consecutive lines with enough words together.  Every
+line starts one shortest run of lines that has enough words, and ends another.
+Whatever block two documents have in common, such runs cover all of it and both
+documents have them, so it is enough to know each run's first holder: the
+document with the smallest id that has it.  All others lose the run's lines,
+wherever they stand and however many earlier documents they came from.  First
+holders keep theirs, so nothing is lost altogether.
+
+There are at most two runs a line, and no pairs of documents: the work grows with
+the text, also if a million documents share a passage.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.storage import stored
+from freshet.llm.words import slices
 
 #: Words that a common block has at least.
 BLOCK_WORDS = 25
-
-
-def align(later: list[tuple[int, int]], first: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Patience diff of two documents' common lines, each given as (place, line hash) in order.
-
-    Returns pairs of places of aligned lines, in order.
-    """
-    out: list[tuple[int, int]] = []
-    todo = [(0, len(later), 0, len(first))]
-    while todo:
-        a, b, c, d = todo.pop()
-        while a < b and c < d and later[a][1] == first[c][1]:
-            out.append((later[a][0], first[c][0]))
-            a, c = a + 1, c + 1
-        while a < b and c < d and later[b - 1][1] == first[d - 1][1]:
-            b, d = b - 1, d - 1
-            out.append((later[b][0], first[d][0]))
-        if a == b or c == d:
-            continue
-        here, there = Counter(x[1] for x in later[a:b]), Counter(x[1] for x in first[c:d])
-        place = {first[k][1]: k for k in range(c, d) if there[first[k][1]] == 1}
-        unique = [(k, place[later[k][1]]) for k in range(a, b) if here[later[k][1]] == 1 and later[k][1] in place]
-        anchors = _longest_rising(unique)
-        if not anchors:
-            continue
-        for k, j in anchors:
-            out.append((later[k][0], first[j][0]))
-        edges = [(a - 1, c - 1), *anchors, (b, d)]
-        todo += [(k + 1, m, j + 1, n) for (k, j), (m, n) in zip(edges, edges[1:])]
-    return sorted(out)
-
-
-def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest subsequence that rises in the second value, by patience sorting."""
-    tops: list[int] = []
-    ends: list[int] = []
-    back: list[int] = []
-    for k, (_, value) in enumerate(pairs):
-        pile = bisect_left(tops, value)
-        back.append(ends[pile - 1] if pile else -1)
-        if pile == len(tops):
-            tops.append(value)
-            ends.append(k)
+#: A run's hash is a polynomial of its lines' hashes, so it takes the same time for any number of lines.
+_PRIME, _BASE = (1 << 61) - 1, 0x1B873593CC9E2D51
+
+
+def shortest_runs(text: bytes, least: int) -> list[tuple[int, int, int]]:
+    """Shortest runs of lines with ``least`` words from each line on and up to each line: (hash, first line, last line)."""
+    lines = text.split(b"\n")
+    words = np.cumsum([0, *(len(x.split()) for x in lines)])
+    if words[-1] < least:
+        return []
+    before, power = [0], [1]
+    for line in lines:
+        before.append((before[-1] * _BASE + xxhash.xxh64_intdigest(line)) % _PRIME)
+        power.append(power[-1] * _BASE % _PRIME)
+    stops = np.searchsorted(words, words[:-1] + least)
+    starts = np.searchsorted(words, words[1:] - least, side="right") - 1
+    runs = {(a, b) for a, b in enumerate(stops.tolist()) if b <= len(lines)}
+    runs |= {(a, b) for b, a in enumerate(starts.tolist(), 1) if a >= 0}
+    return [((before[b] - before[a] * power[b - a]) % _PRIME, a, b - 1) for a, b in runs]
+
+
+def _joined(runs: list[dict]) -> list[dict]:
+    """Sorted runs of lines, with those that overlap or touch made one."""
+    out: list[dict] = []
+    for run in runs:
+        if out and run["start"] <= out[-1]["stop"] + 1:
+            out[-1]["stop"] = max(out[-1]["stop"], run["stop"])
         else:
-            tops[pile], ends[pile] = value, k
-    out, k = [], ends[-1] if ends else -1
-    while k >= 0:
-        out.append(pairs[k])
-        k = back[k]
-    return out[::-1]
-
-
-def _blocks(pairs: list[tuple[int, int]], words: dict[int, int], least: int) -> list[tuple[int, int]]:
-    """Runs of aligned lines as (first place, last place) in the later document, if they have enough words."""
-    out, start = [], 0
-    for k in range(1, len(pairs) + 1):
-        if k == len(pairs) or pairs[k][0] != pairs[k - 1][0] + 1 or pairs[k][1] != pairs[k - 1][1] + 1:
-            run = [p for p, _ in pairs[start:k]]
-            if run and sum(words[p] for p in run) >= least:
-                out.append((run[0], run[-1]))
-            start = k
+            out.append(run)
     return out
 
 
@@ -102,41 +70,30 @@ def remove_repeated_blocks(docs: DataFrame, text: str = "text", document: str =
     texts stay null, and texts without a repeated block stay as they are.
     """
     key = [F.coalesce(F.col(document).cast("bigint"), F.lit((1 << 63) - 1)).alias("_id"), F.xxhash64(text).alias("_hash")]
-    lines = docs.select(*key, F.posexplode(F.split(text, "\n")).alias("_at", "_line")).select(
-        F.struct("_id", "_hash").alias("doc"), F.col("_at").alias("at"), F.xxhash64("_line").alias("line"),
-        F.size(F.filter(F.split("_line", "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != "")).alias("words"),
-    )
-    lines = stored(lines.dropDuplicates(["doc", "at"]), "lines")
-    holders = lines.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    shared = holders.where("first != last").select("line", "first")
-    common = lines.join(shared, "line").select("doc", "first", "at", "line", "words")
-    # lines that the later documents have, and where the first holder has them
-    pairs = (
-        common.where("doc != first").groupBy("doc", "first")
-        .agg(F.sum("words").alias("words"), F.sort_array(F.collect_list(F.struct("at", "line", "words"))).alias("later"))
-        .where(F.col("words") >= block_words)
-    )
-    pairs = stored(pairs.withColumn("pair", F.xxhash64("doc", "first")), "line-pairs")
-    held = common.where("doc = first").select(F.col("doc").alias("first"), F.col("line"), F.col("at"))
-    wanted = pairs.select("doc", "first", F.explode(F.array_distinct(F.col("later.line"))).alias("line"))
-    places = wanted.join(held, ["first", "line"]).groupBy("doc", "first").agg(
-        F.sort_array(F.collect_list(F.struct("at", "line"))).alias("held")
-    )
-    aligned = pairs.join(places, ["doc", "first"]).select("doc", "later", "held")
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc, later, first in zip(*(c.to_pylist() for c in batch.columns)):
-                found = align([(x["at"], x["line"]) for x in later], [(x["at"], x["line"]) for x in first])
-                words = {x["at"]: x["words"] for x in later}
-                out += [(doc["_id"], doc["_hash"], a, b) for a, b in _blocks(found, words, block_words)]
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [shortest_runs(x, block_words) for x in batch.column(2).cast(pa.binary()).to_pylist()]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            flat = np.array([run for runs in found for run in runs], np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in out], pa.int64()) for k in range(4)], ["_id", "_hash", "start", "stop"]
+                [batch.column(0).take(owner), batch.column(1).take(owner), *(pa.array(flat[:, k]) for k in range(3))],
+                ["_id", "_hash", "run", "start", "stop"],
             )
 
-    found = aligned.mapInArrow(blocks, "_id bigint, _hash bigint, start bigint, stop bigint")
-    cuts = stored(found.groupBy("_id", "_hash").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts")),
+    texts = docs.select(*key, F.col(text).alias("text")).where("text is not null")
+    runs = stored(texts.mapInArrow(runs_of, "_id bigint, _hash bigint, run bigint, start bigint, stop bigint"), "line-runs")
+    doc = F.struct("_id", "_hash")
+    holders = runs.groupBy("run").agg(F.min(doc).alias("first"), F.max(doc).alias("last"))
+    later = runs.join(holders.where("first != last").select("run", "first"), "run").where(doc != F.col("first"))
+    repeated = later.groupBy("_id", "_hash").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts"))
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = pa.array([_joined(x) for x in batch.column(2).to_pylist()], batch.schema.field(2).type)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), cuts], batch.schema.names)
+
+    cuts = stored(repeated.mapInArrow(join_runs, "_id bigint, _hash bigint, _cuts array<struct<start:bigint,stop:bigint>>"),
                   "line-cuts")
     keyed = docs.withColumns({"_id": key[0], "_hash": key[1]}).join(cuts, ["_id", "_hash"], "left")
     # what stays lies between the end of one block and the start of the next

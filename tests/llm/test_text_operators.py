@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from html import unescape
 
@@ -238,6 +239,68 @@ def test_smith_waterman_equals_the_full_table():
 # --- repeated passages
 
 
+def align(later: list[tuple[int, int]], first: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Patience diff of two documents' common lines, each given as (place, line hash) in order.
+
+    Returns pairs of places of aligned lines, in order.
+    """
+    out: list[tuple[int, int]] = []
+    todo = [(0, len(later), 0, len(first))]
+    while todo:
+        a, b, c, d = todo.pop()
+        while a < b and c < d and later[a][1] == first[c][1]:
+            out.append((later[a][0], first[c][0]))
+            a, c = a + 1, c + 1
+        while a < b and c < d and later[b - 1][1] == first[d - 1][1]:
+            b, d = b - 1, d - 1
+            out.append((later[b][0], first[d][0]))
+        if a == b or c == d:
+            continue
+        here, there = Counter(x[1] for x in later[a:b]), Counter(x[1] for x in first[c:d])
+        place = {first[k][1]: k for k in range(c, d) if there[first[k][1]] == 1}
+        unique = [(k, place[later[k][1]]) for k in range(a, b) if here[later[k][1]] == 1 and later[k][1] in place]
+        anchors = _longest_rising(unique)
+        if not anchors:
+            continue
+        for k, j in anchors:
+            out.append((later[k][0], first[j][0]))
+        edges = [(a - 1, c - 1), *anchors, (b, d)]
+        todo += [(k + 1, m, j + 1, n) for (k, j), (m, n) in zip(edges, edges[1:])]
+    return sorted(out)
+
+
+def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest subsequence that rises in the second value, by patience sorting."""
+    tops: list[int] = []
+    ends: list[int] = []
+    back: list[int] = []
+    for k, (_, value) in enumerate(pairs):
+        pile = bisect_left(tops, value)
+        back.append(ends[pile - 1] if pile else -1)
+        if pile == len(tops):
+            tops.append(value)
+            ends.append(k)
+        else:
+            tops[pile], ends[pile] = value, k
+    out, k = [], ends[-1] if ends else -1
+    while k >= 0:
+        out.append(pairs[k])
+        k = back[k]
+    return out[::-1]
+
+
+def _blocks(pairs: list[tuple[int, int]], words: dict[int, int], least: int) -> list[tuple[int, int]]:
+    """Runs of aligned lines as (first place, last place) in the later document, if they have enough words."""
+    out, start = [], 0
+    for k in range(1, len(pairs) + 1):
+        if k == len(pairs) or pairs[k][0] != pairs[k - 1][0] + 1 or pairs[k][1] != pairs[k - 1][1] + 1:
+            run = [p for p, _ in pairs[start:k]]
+            if run and sum(words[p] for p in run) >= least:
+                out.append((run[0], run[-1]))
+            start = k
+    return out
+
+
 def test_repeated_passages_leave_the_later_document(spark):
     mixer = random.Random(8)
     passage, other = [sentence(mixer, 20) for _ in range(3)], [sentence(mixer, 30) for _ in range(2)]
@@ -256,14 +319,53 @@ def test_repeated_passages_leave_the_later_document(spark):
     assert line_dedup.remove_repeated_blocks(docs.limit(0)).count() == 0
 
 
+def test_passages_in_short_lines_and_from_several_documents_go(spark):
+    mixer = random.Random(21)
+    parts, own = [sentence(mixer, 20) for _ in range(3)], [sentence(mixer, 40) for _ in range(5)]
+    passage = "\n\n".join(parts)
+    texts = [f"{own[0]}\n\n{own[1]}", f"{own[2]}\n{passage}", f"{own[3]}\n{passage}", f"{own[2]}\n{own[0]}\n{own[2]}\n{own[4]}"]
+    rows = line_dedup.remove_repeated_blocks(spark.createDataFrame(list(enumerate(texts)), DOCS)).orderBy("doc_id").collect()
+    assert [(r["text"], r["removed_lines"]) for r in rows] == [(texts[0], 0), (texts[1], 0), (own[3], 5), (own[4], 3)]
+
+
+def test_nothing_stays_that_aligning_all_pairs_finds(spark):
+    mixer = random.Random(22)
+    pool = ["", "", *(sentence(mixer, n) for n in (1, 3, 5, 8, 9, 12, 14, 20, 24, 26) for _ in range(3))]
+    texts = []
+    for _ in range(60):
+        lines = mixer.choices(pool, k=mixer.randint(1, 12))
+        for source in mixer.sample(texts, min(len(texts), 2)):
+            start = mixer.randrange(len(source))
+            lines += source[start : start + mixer.randint(1, 8)]
+        texts.append(lines)
+    docs = spark.createDataFrame([(k, "\n".join(x)) for k, x in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r for r in line_dedup.remove_repeated_blocks(docs).collect()}
+    for k, lines in enumerate(texts):
+        size = {p: len(words(x)) for p, x in enumerate(lines)}
+        aligned, common = set(), set()
+        for first in texts[:k]:
+            for a, b in _blocks(align(list(enumerate(lines)), list(enumerate(first))), size, 25):
+                aligned |= set(range(a, b + 1))
+            for a in range(len(lines)):
+                for c in range(len(first)):
+                    n = 0
+                    while a + n < len(lines) and c + n < len(first) and lines[a + n] == first[c + n]:
+                        n += 1
+                    if sum(size[p] for p in range(a, a + n)) >= 25:
+                        common |= set(range(a, a + n))
+        assert aligned <= common
+        assert got[k]["removed_lines"] == len(common)
+        assert got[k]["text"] == "\n".join(x for p, x in enumerate(lines) if p not in common)
+
+
 def test_alignment_is_a_common_subsequence():
     mixer = random.Random(12)
     for _ in range(200):
         a, b = ([(k, mixer.randint(0, 9)) for k in range(mixer.randint(0, 12))] for _ in range(2))
-        pairs = line_dedup.align(a, b)
+        pairs = align(a, b)
         assert all(a[x][1] == b[y][1] for x, y in pairs)
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
-    assert len(line_dedup.align(a, a)) == len(a)
+    assert len(align(a, a)) == len(a)
 
 
 # --- quality
