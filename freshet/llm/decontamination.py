@@ -1,11 +1,11 @@
 """Finding benchmark items in training texts.
 
-Runs of a few words of every item (seeds) are looked up in all texts.  Seeds
-that are common besides an item's own copies are left out: an item keeps those
-no more than twice as frequent as its median seed, so the seeds of an item
-leaked into a third of all texts still count.  Around the seeds found, a
-passage of the text is aligned with the item by Smith-Waterman over words, which
-also scores copies with words changed, left out or added.
+Runs of a few words of every item (seeds) are looked up in all texts.  Around the
+seeds found, a passage of the text is aligned with the item by Smith-Waterman
+over words, which also scores copies with words changed, left out or added.  One
+seed is enough, however frequent it is: many edited copies make their seeds
+frequent too.  Only passages with too few of the item's words to reach the least
+score are passed over.
 """
 
 from __future__ import annotations
@@ -108,13 +108,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", docume
     rows = docs.select(F.col(document).alias("doc"), F.col(text).alias("text")).where("text is not null")
     doc_kind = rows.schema["doc"].dataType.simpleString()
     hits = stored(rows.mapInArrow(passages, f"doc {doc_kind}, start bigint, passage string, seeds array<bigint>"), "passages")
-    found = hits.select("doc", F.explode("seeds").alias("seed"))
-    often = found.groupBy("seed").agg(F.count("*").alias("n"))
-    counted = seeds.join(often, "seed", "left").fillna(0, ["n"])
-    middle = counted.where("n > 0").groupBy("item").agg(F.expr("percentile_approx(n, 0.5)").alias("middle"))
-    rare = counted.join(middle, "item").where("n > 0 and n <= 2 * middle").select("seed", "item")
     candidates = (
-        hits.select("doc", "start", "passage", F.explode("seeds").alias("seed")).join(rare, "seed")
+        hits.select("doc", "start", "passage", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item"), "seed")
         .select("doc", "start", "passage", "item").distinct()
         .join(items.withColumnRenamed("text", "item_text"), "item")
         .select("doc", "item", "start", "passage", "item_text")
@@ -125,6 +120,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", docume
             kept, out = [], []
             for k, (start, passage, own) in enumerate(zip(*(c.to_pylist() for c in batch.columns[2:]))):
                 _, codes, offsets = coded_words(pa.array([own, passage]), lower=True)
+                if np.isin(codes[: offsets[1]], codes[offsets[1] :]).sum() * MATCH < least_score * offsets[1]:
+                    continue
                 worth, a, b = smith_waterman(codes[: offsets[1]], codes[offsets[1] :])
                 if worth >= least_score * offsets[1]:
                     kept.append(k)

@@ -223,6 +223,14 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert none.count() == 0
 
 
+def test_edited_copies_are_found_beside_a_whole_one(spark):
+    item = [f"w{k}" for k in range(40)]
+    edited = [f"x{k}" if k % 5 == 4 else w for k, w in enumerate(item)]
+    docs = [(0, " ".join(item)), *((k, " ".join([f"own{k}", *edited])) for k in (1, 2, 3)), (4, "w0 w1 w2 and nothing else")]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"]: r["score"] for r in found.collect()} == {0: 1.0, 1: 0.625, 2: 0.625, 3: 0.625}
+
+
 def test_smith_waterman_equals_the_full_table():
     mixer = np.random.default_rng(6)
     for _ in range(50):
