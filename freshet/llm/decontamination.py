@@ -58,7 +58,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", docume
     the item's words, 1 for a whole copy), and ``start`` and ``stop``, the words
     of the text that it covers (from 0, end exclusive), for the best place of each
     pair.  Letters A to Z count as lower case.  Items shorter than ``seed_words``
-    words, and null or empty texts, are never found; repeated rows count once.
+    words, and null or empty texts, are never found; repeated rows count once.  An
+    item with several texts is found by each of them.
     """
     spark = docs.sparkSession
 
@@ -72,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", docume
                 ["item", "seed", "words"],
             )
 
-    items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).dropna().dropDuplicates(["item"])
+    items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).dropna().distinct()
     kind = items.schema["item"].dataType.simpleString()
     seeds = stored(items.mapInArrow(seeds_of, f"item {kind}, seed bigint, words bigint").distinct(), "seeds")
     longest = seeds.agg(F.max("words")).first()[0] or 0

@@ -231,6 +231,14 @@ def test_edited_copies_are_found_beside_a_whole_one(spark):
     assert {r["doc_id"]: r["score"] for r in found.collect()} == {0: 1.0, 1: 0.625, 2: 0.625, 3: 0.625}
 
 
+def test_every_text_of_an_item_is_searched_for(spark):
+    mixer = random.Random(23)
+    texts = [sentence(mixer, 20 + 5 * k) for k in range(4)]
+    items = spark.createDataFrame([(1, x) for x in texts], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), DOCS), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["score"]) for r in found) == [(k, 1, 1.0) for k in range(4)]
+
+
 def test_smith_waterman_equals_the_full_table():
     mixer = np.random.default_rng(6)
     for _ in range(50):
