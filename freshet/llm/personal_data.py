@@ -103,7 +103,8 @@ def _spans_of(text: Column, kind: Kind, place: int) -> Column:
         (F.lit(kind.score) + F.when(F.lower(x["before"]).rlike(rf"\b({kind.context})"), 0.1).otherwise(0.0)).alias("score"),
     ))
     kept = near if kind.name in BASE else F.filter(near, lambda x: x["score"] >= LEAST_SCORE)
-    possible = F.contains(text, F.lit("@" if kind.name == "email" else kind.sign)) if kind.sign else text.rlike("[0-9]{2}")
+    digits = "[0-9][ -]?[0-9]" if kind.name == "card" else "[0-9]{2}"
+    possible = F.contains(text, F.lit("@" if kind.name == "email" else kind.sign)) if kind.sign else text.rlike(digits)
     return F.when(possible, kept).otherwise(F.array().cast("array<struct<start:int,place:int,end:int,kind:string,score:double>>"))
 
 

@@ -139,6 +139,13 @@ def test_personal_data_equals_the_plain_patterns(spark):
         assert spans == python_spans(texts[doc]), texts[doc][:200]
 
 
+def test_cards_are_found_with_every_digit_apart(spark):
+    # made-up card numbers
+    texts = ["card 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 2"]
+    got = spark.createDataFrame(list(enumerate(texts)), DOCS).select(listed(personal_data("text"))).collect()
+    assert [r[0] for r in got] == ["card:5:36", "card:0:31", ""]
+
+
 def test_checks_and_context_decide_on_further_kinds(spark):
     # made-up account and phone numbers
     texts = ["IBAN DE89 3704 0044 0532 0130 00.", "IBAN DE88 3704 0044 0532 0130 00.", "call (212) 555-0100 now", "see (212) 555-0100 now"]
