@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from bisect import bisect_left
@@ -23,6 +24,14 @@ DOCS = "doc_id long, text string"
 LONG = " ".join(f"w{k % 977}" for k in range(30_000))
 
 
+@pytest.fixture(scope="session")
+def tokenizer_file() -> str:
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return os.path.join(folder, "word_bpe_49k.json")
+
+
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
