@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -15,7 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from freshet.llm import bpe, decontamination, html_text, language_id, language_model, line_dedup, quality_rules, simhash
+from freshet.llm import bpe, conversations, decontamination, html_text, language_id, language_model, line_dedup, quality_rules, simhash, spelling
 from freshet.llm.components import connected_components
 from freshet.llm.personal_data import listed, personal_data
 from freshet.llm.url_rules import apply_rules
@@ -478,3 +479,115 @@ def test_rules_equal_a_search_of_all(spark):
         seen += 1
     assert seen == len(urls)
     assert apply_rules(table, spark.createDataFrame([], "host string, path string, verdict string")).where("rule is null").count() == len(urls)
+
+
+# --- spelling variants
+
+
+def near_each_other(a, b):
+    if abs(len(a) - len(b)) > 1 or a == b:
+        return False
+    short, long = sorted((a, b), key=len)
+    k = next((k for k, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
+    return short[k + (len(short) == len(long)) :] == long[k + 1 :]
+
+
+def test_variant_groups_equal_brute_force(spark):
+    mixer = random.Random(11)
+    counts = {"a" * 4000: 3, "a" * 4001: 6, "a" * 3999 + "b": 7, "übereil": 9, "überei": 3, "ubereil": 18, "x": 1, "y": 2, "xy": 4}
+    for size in range(5, 12):
+        for _ in range(170):
+            counts["".join(mixer.choice("abé") for _ in range(size))] = mixer.choice([3, 3, 4, 6, 9, 20, 41])
+    near = {w: [v for v in counts if near_each_other(w, v)] for w in counts}
+    form = {w: min(vs, key=lambda v: (-counts[v], v), default=None) for w, vs in near.items()}
+    form = {w: v if v and counts[v] >= 2 * counts[w] else None for w, v in form.items()}
+
+    def root(w):
+        return root(form[w]) if form[w] else w
+
+    got = spelling.variant_groups(spark.createDataFrame(list(counts.items()), "word string, n long")).collect()
+    want = {(w, n, len(near[w]), form[w], counts.get(form[w]), root(w)) for w, n in counts.items()}
+    assert len(got) == len(counts)
+    assert {(r.word, r.n, r.n_near, r.form, r.form_n, r.root) for r in got} == want
+    assert spelling.variant_groups(spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_vocabulary_counts_runs_of_latin_letters(spark):
+    rows = [(1, "Apfel,apfel 3Äpfel apfel9 APFEL"), (2, None), (3, ""), (4, "Äpfel äpfel kurz kurz kurz Äpfel漢"), (4, "seltenes")]
+    got = spelling.vocabulary(spark.createDataFrame(rows, DOCS).withColumn("n", F.lit(1)))
+    assert {tuple(r) for r in got.collect()} == {("apfel", 4), ("Äpfel", 3)}
+
+
+# --- conversations (all messages are made up for the tests)
+
+
+def cheapest_edits(rows):
+    """By trying everything: the least (cost, letters) over all edits, and what is said then; rows are (role, text, fault)."""
+    follow = {"": "user", "s": "user", "u": "assistant", "a": "user"}
+    best = {("", 0): (0, "", ())}  # by who spoke last and the number of messages inserted in a row
+
+    def better(table, key, value):
+        if key not in table or value < table[key]:
+            table[key] = value
+
+    def insert(table):
+        for run in range(3):
+            for (last, n), (cost, edits, said) in list(table.items()):
+                if n == run:
+                    better(table, (follow[last][0], run + 1), (cost + 3, edits + "I", (*said, (follow[last], ""))))
+
+    for role, text, fault in rows:
+        insert(best)
+        after = {}
+        for (last, _), (cost, edits, said) in best.items():
+            better(after, (last, 0), (cost + 4, edits + "D", said))
+            if fault not in ("blank", "duplicate"):
+                more = 3 * (fault == "truncated")
+                if (last + role[:1]) in ("s", "u", "su", "ua", "au"):
+                    better(after, (role[0], 0), (cost + more, edits + "K", (*said, (role, text))))
+                better(after, (follow[last][0], 0), (cost + more + 3, edits + "R", (*said, (follow[last], text))))
+        best = after
+    insert(best)
+    return min(v for (last, _), v in best.items() if last in ("", "a"))
+
+
+@pytest.mark.parametrize("block_bits", [1, 2, 16])
+def test_repaired_conversations_equal_brute_force(spark, monkeypatch, block_bits):
+    monkeypatch.setattr(conversations, "BLOCK_BITS", block_bits)
+    mixer = random.Random(13)
+    texts = ["Yes.", "No!", "Why?", "It is so. ", "and then", "", " \t", None, "One.", "Two.", "Three.", "Four\x85", "Five.", "Six?\n"]
+    rows = []
+    for conv in range(60):
+        for turn in range(mixer.randrange(1, 12)):
+            role = mixer.choice(["user", "assistant"] * 4 + ["system", "tool", None])
+            rows.append((conv, turn + (turn > 4), role, mixer.choice(texts)))
+    rows += [(None, 0, "user", "Hello."), (None, 1, "assistant", "Hello."), (77, None, "system", "Be kind."), (77, None, "system", "Be kind.")]
+    repair = conversations.repair_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+                                                .withColumn("place", F.lit("x")))
+    said = {}
+    for r in repair.messages.orderBy("place").collect():
+        said.setdefault(r.conv_id, []).append((r.role, r.text))
+    report = {r.conv_id: r for r in repair.report.collect()}
+    hashes = {r.conv_id: r.sha256 for r in conversations.digests(repair.messages).collect()}
+    assert set(report) == {r[0] for r in rows} and set(said) == set(hashes)
+    for conv, got in report.items():
+        own = sorted(((t, r or " ", " " if x is None else x) for c, t, r, x in rows if c == conv), key=lambda x: (x[0] is not None, x))
+        marked, seen = [], set()
+        for _, role, text in own:
+            kept = text.rstrip(" \t\n\x0b\f\r")
+            fault = "blank" if not kept else "duplicate" if (role, text) in seen else "truncated" if kept[-1] not in ".!?" else ""
+            seen.add((role, text))
+            marked.append((role, text, fault))
+        cost, edits, want = cheapest_edits(marked)
+        assert (got.cost, got.audit, tuple(said.get(conv, ()))) == (cost, edits, want), (conv, marked)
+        assert [got[x] for x in ("blank", "duplicate", "truncated")] == [[m[2] for m in marked].count(x) for x in ("blank", "duplicate", "truncated")]
+        assert got.illegal == sum((a[0][0] + b[0][0]) not in ("su", "ua", "au") for a, b in zip(marked, marked[1:]))
+        turns = {t for t, *_ in own if t is not None}
+        assert got.gaps == (max(turns) - min(turns) + 1 - len(turns) if turns else 0)
+        if want:
+            assert hashes[conv] == hashlib.sha256("\n".join(":".join(x) for x in want).encode()).hexdigest()
+
+
+def test_no_conversations(spark):
+    repair = conversations.repair_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))
+    assert repair.messages.count() == repair.report.count() == conversations.digests(repair.messages).count() == 0
