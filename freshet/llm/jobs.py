@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm import bpe, decontamination, html_text, language_id, language_model, line_dedup, quality_rules, simhash
+from freshet.llm import (bpe, decontamination, html_text, jaccard_join, language_id, language_model, line_dedup, quality_rules,
+                         simhash)
 from freshet.llm.personal_data import BASE, listed, personal_data
 from freshet.llm.url_rules import apply_rules
 from freshet.sources.tables import read_table
@@ -99,3 +100,8 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, matching rule and verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return apply_rules(read_table(spark, data_dir, "pages", ["page_id", "url"]), rules).drop("url")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of shingles of every document and the smallest id in its group of similar ones."""
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -16,7 +16,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from freshet.llm import bpe, conversations, decontamination, html_text, language_id, language_model, line_dedup, quality_rules, simhash, spelling
+from freshet.llm import (bpe, conversations, decontamination, html_text, jaccard_join, language_id, language_model, line_dedup, quality_rules,
+                         simhash, spelling)
 from freshet.llm.components import connected_components
 from freshet.llm.personal_data import listed, personal_data
 from freshet.llm.url_rules import apply_rules
@@ -591,3 +592,35 @@ def test_repaired_conversations_equal_brute_force(spark, monkeypatch, block_bits
 def test_no_conversations(spark):
     repair = conversations.repair_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))
     assert repair.messages.count() == repair.report.count() == conversations.digests(repair.messages).count() == 0
+
+
+# --- similar sets of shingles
+
+
+def test_similar_groups_equal_brute_force(spark):
+    mixer = random.Random(12)
+    common = sentence(mixer, 30)
+    texts = [None, "", " \t", "one", "One", "one two", "a b c d", "A b c  d", "a b c d e", LONG, LONG + " end", common]
+    for size in (8, 30, 60, 60, 150, 300):
+        base = sentence(mixer, size).split()
+        for edits in (0, 0, 1, 1, 2, 3, 3, 4, 5, 6, 8):
+            text = list(base)
+            for _ in range(edits):
+                text[mixer.randrange(size)] = mixer.choice(["changed", "edited"])
+            texts.append(" ".join(text[: size - edits // 3]) + mixer.choice(["", "", " " + common]))
+    rows = [(k + 10, t) for k, t in enumerate(texts)] + [(3, "One two"), (None, "a b c d"), (9, None)]
+    sets = []
+    for _, text in rows:
+        w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        sets.append({tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    assert 15 < len(set(group)) < len(group) - 20
+    first = {g: min((d for (d, _), h in zip(rows, group) if h == g and d is not None), default=None) for g in set(group)}
+    got = jaccard_join.similar_groups(spark.createDataFrame(rows, DOCS).withColumn("n", F.lit("x"))).collect()
+    want = [(d, len(s), first[g]) for (d, _), s, g in zip(rows, sets, group)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+    assert jaccard_join.similar_groups(spark.createDataFrame([], DOCS)).count() == 0
