@@ -10,9 +10,10 @@ prefix.  The most frequent shingles of a prefix are never looked up, since
 similar sets have others in common too.
 
 Groups of near copies may be huge, so pairs are not listed within a group.  In a
-few rounds, every set is compared with one leader that it shares most with; sets
-linked so are one group.  After that, candidates are sought between different
-groups only, and all of them are compared.
+few rounds, every set is compared with one leader that it shares shingles with;
+sets linked so are one group.  After that only different groups are left to
+compare: sets that look up the same shingle meet in blocks of a bounded size,
+where prefixes are matched first and whole sets after that.
 """
 
 from __future__ import annotations
@@ -34,7 +35,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: A prefix asks for one common shingle in so many of the set's, or in half as many if it is lengthened.
 SHORT, LONG = 20, 10
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
+#: Shingles of each set that take part in the choice of a leader.
+LEADER_SHINGLES = 4
+#: Sets, and shingles of all its sets, that a block holds about.
+BLOCK_SETS, BLOCK_SHINGLES = 1_500, 1_000_000
 #: Longs in the filter of shared shingles; its size doesn't depend on the corpus.
 FILTER_LONGS = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -158,41 +163,96 @@ def _prefixes(sets: DataFrame, similarity: int) -> DataFrame:
                         F.transform(used, lambda x: x["shingle"]).alias("used"))
 
     chosen = lists.select("set", "n", "copy", F.least(choice(SHORT), choice(LONG)).alias("p"))
-    return chosen.select("set", "n", "copy", "p.asked", F.explode("p.used").alias("shingle"))
+    return chosen.select("set", "n", "copy", "p.asked", F.posexplode(F.array_sort("p.used")).alias("at", "shingle"))
 
 
 def _linked(filed: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
     """The groups of all sets with a link, as :func:`connected_components` gives them."""
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        one, other = (full.select(F.col("set").alias(x), F.col("all").alias(f"all_{x}")) for x in "ab")
-        both = pairs.join(one, "a").join(other, "b")
-        common = F.size(F.array_intersect("all_a", "all_b"))
-        either = F.size("all_a") + F.size("all_b") - common
-        return both.where(100 * common >= similarity * either).select("a", "b")
-
-    def grouped() -> DataFrame:
-        label = groups.select(F.col("node").alias("set"), "component")
-        return filed.join(label, "set", "left").withColumn("group", F.coalesce("component", "set")).drop("component")
-
     links = full.select(F.col("set").alias("a"), F.col("set").alias("b")).limit(0)
     groups = connected_components(links)
     for turn in range(LEADER_ROUNDS):
-        rows = stored(grouped(), "grouped")
+        rows = _grouped(filed.where(F.col("at") < LEADER_SHINGLES), groups)
         rank = F.struct(F.xxhash64("set", F.lit(turn)).alias("rank"), "set", "group")
         leaders = rows.groupBy("shingle").agg(F.min(rank).alias("leader"))
         met = rows.join(leaders, "shingle").where("group != leader.group").groupBy("set", "leader.set").agg(F.count("*").alias("shared"))
-        best = met.toDF("a", "b", "shared").groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-        links = stored(links.union(compare(best)), "links")
+        pairs = met.toDF("a", "b", "shared").groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+        one, other = (full.select(F.col("set").alias(x), F.col("all").alias(f"all_{x}")) for x in "ab")
+        common = F.size(F.array_intersect("all_a", "all_b"))
+        similar = 100 * common >= similarity * (F.size("all_a") + F.size("all_b") - common)
+        links = stored(links.union(pairs.join(one, "a").join(other, "b").where(similar).select("a", "b")), "links")
         groups = connected_components(links)
+    return connected_components(links.union(_links_between_groups(_grouped(filed, groups), full, similarity)))
+
+
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``group``, the group of each row's set."""
+    label = groups.select(F.col("node").alias("set"), "component")
+    return rows.join(label, "set", "left").withColumn("group", F.coalesce("component", "set")).drop("component")
 
-    rows = stored(grouped(), "grouped")
-    held = rows.select("shingle", "group").distinct()
-    meeting = held.toDF("shingle", "group_a").join(held.toDF("shingle", "group_b"), "shingle").where("group_a < group_b")
-    one, other = (rows.toDF(*("shingle" if c == "shingle" else f"{c}_{x}" for c in rows.columns)) for x in "ab")
-    met = meeting.join(one, ["shingle", "group_a"]).join(other, ["shingle", "group_b"])
-    least, most = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    pairs = met.where(least * 100 >= most * similarity).groupBy("set_a", "set_b", "n_a", "n_b", "asked_a", "asked_b").agg(F.count("*").alias("shared"))
-    enough = F.least("asked_a", "asked_b") - _passed_over(most, similarity)
-    pairs = pairs.where(F.col("shared") >= enough).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
-    return connected_components(links.union(compare(pairs)))
+
+def _links_between_groups(rows: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
+    """Compare all sets of different groups that look up a common shingle.
+
+    A shingle's sets meet at the one of them that comes first in a random order.
+    Near copies have most of those in common, so a set goes to a few places only.
+    """
+    first = F.min(F.struct(F.xxhash64("set").alias("rank"), "set"))["set"]
+    places = rows.groupBy("shingle").agg(first.alias("place"), F.min("group").alias("low"), F.max("group").alias("high"))
+    places = places.where("low != high").select("shingle", "place")
+    members = stored(rows.join(places, "shingle").groupBy("place", "set").agg(*(F.first(c).alias(c) for c in ("n", "asked", "group"))), "members")
+    size = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)
+    blocks = members.groupBy("place").agg(F.ceil(size).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set", F.lit(1)), F.col("blocks")).cast("int")
+    # every two blocks of a place meet in one task
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own))
+    dealt = members.join(blocks, "place").withColumn("own", own).withColumn("other", F.explode(others))
+    dealt = dealt.select("set", "asked", "group", "place", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        own = np.asarray(table["set"])
+        root = similar_rows(table["all"].combine_chunks(), np.asarray(table["asked"]), np.asarray(table["group"]), similarity)
+        linked = root != np.arange(len(root))
+        return pa.table({"a": own[linked], "b": own[root[linked]]})
+
+    return dealt.join(full, "set").groupBy("place", "one", "two").applyInArrow(compare, "a bigint, b bigint")
+
+
+def similar_rows(sets: pa.ListArray, asked: np.ndarray, group: np.ndarray, similarity: int) -> np.ndarray:
+    """For each of some sorted sets, the first one that can be reached over links between different groups."""
+    values, n = np.asarray(sets.flatten()), np.asarray(sets.value_lengths()).astype(np.int64)
+    row = np.repeat(np.arange(len(n)), n)
+    position = np.arange(len(values)) - np.repeat(np.cumsum(n) - n, n)
+    prefix = position < (n + (-n * similarity // 100) + asked)[row]
+    near = _common(row[prefix], values[prefix], len(n)) >= np.minimum(asked, asked[:, None])
+    near &= group != group[:, None]
+    root = np.arange(len(n))
+    some = np.flatnonzero(near.any(axis=1))
+    if not len(some):
+        return root
+    place = np.full(len(n), -1)
+    place[some] = np.arange(len(some))
+    inside = place[row] >= 0
+    common = _common(place[row[inside]], values[inside], len(some))
+    linked = near[np.ix_(some, some)] & (100 * common >= similarity * (n[some] + n[some][:, None] - common))
+    linked |= np.eye(len(some), dtype=bool)
+    reached = np.arange(len(some))
+    while not np.array_equal(reached, now := np.where(linked, reached, len(some)).min(axis=1)):
+        reached = now
+    root[some] = some[reached]
+    return root
+
+
+def _common(row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+    """How many values every two rows have in common."""
+    _, column, count = np.unique(value, return_inverse=True, return_counts=True)
+    several = count > 1
+    column, row = (np.cumsum(several) - 1)[column[several[column]]], row[several[column]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    total = np.zeros((rows, rows), np.float32)
+    for start in range(0, int(several.sum()), 2048):
+        a, b = np.searchsorted(column, [start, start + 2048])
+        has = np.zeros((rows, 2048), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        total += has @ has.T
+    return total.astype(np.int64)

@@ -624,3 +624,23 @@ def test_similar_groups_equal_brute_force(spark):
     want = [(d, len(s), first[g]) for (d, _), s, g in zip(rows, sets, group)]
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
     assert jaccard_join.similar_groups(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 5)
+    mixer = random.Random(7)
+    base = sentence(mixer, 100).split()
+    texts = []
+    for _ in range(60):  # about half of all pairs are similar
+        text = list(base)
+        for k in mixer.sample(range(100), mixer.choice([1, 2, 3])):
+            text[k] = f"changed{mixer.random()}"
+        texts.append(text)
+    sets = [{tuple(t[k : k + 5]) for k in range(96)} for t in texts]
+    rows = [[len(a & b) * 100 >= 80 * len(a | b) for b in sets] for a in sets]
+    first = list(range(60))
+    for _ in range(60):
+        first = [min(first[b] for b in range(60) if rows[a][b]) for a in range(60)]
+    monkeypatch.setattr(jaccard_join, "LEADER_ROUNDS", 0)  # leave all of it to the comparison in blocks
+    got = jaccard_join.similar_groups(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(first))
