@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from freshet.llm.words import slices, text_function
 #: N-grams kept in a profile and taken from a document.
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
+#: Text whose n-grams are counted at once, in bytes or characters; bounds a worker's memory.
+PIECE = 1 << 20
 
 
 @cache
@@ -29,18 +32,44 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def _ngrams(text: str) -> np.ndarray:
-    """All 1- to 3-grams of lower-cased letters as integers (21 bits a character).
+def _ngrams(text: str) -> Iterator[np.ndarray]:
+    """All 1- to 3-grams of lower-cased letters as integers (21 bits a character), a piece of the text at a time.
 
     Whatever isn't a letter separates words; a word's edge counts as a space.
+    Pieces end at spaces, if they have any; n-grams over their ends count once.
     """
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    points = np.where(_letters()[points], points, 32)
-    keep = np.ones(len(points), bool)
-    keep[1:] = (points[1:] != 32) | (points[:-1] != 32)
-    points = points[keep]
-    two = (points[:-1] << 21) | points[1:]
-    return np.concatenate([points[points != 32], two, (two[:-1] << 21) | points[2:]])
+    held, start = np.array([32], np.int64), 0
+    while start < len(text):
+        stop = start + PIECE
+        if stop < len(text):
+            stop = text.rfind(" ", start, stop) + 1 or stop
+        piece = text[start:stop].lower() + " " * (stop >= len(text))
+        points = np.frombuffer(piece.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+        points = np.concatenate([held, np.where(_letters()[points], points, 32)])
+        keep = np.ones(len(points), bool)
+        keep[1:] = (points[1:] != 32) | (points[:-1] != 32)
+        points, known = points[keep], len(held)
+        new = points[known:]
+        two = (points[:-1] << 21) | points[1:]
+        three = (two[:-1] << 21) | points[2:]
+        yield np.concatenate([new[new != 32], two[known - 1 :], three[max(known - 2, 0) :]])
+        held, start = points[-2:], stop
+
+
+def _counted(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some texts, sorted, and how often each occurs."""
+    grams, counts, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+    for piece in chain(chain.from_iterable(map(_ngrams, texts)), [None]):
+        if piece is not None:
+            waiting.append(piece)
+            size += len(piece)
+        if waiting and (piece is None or size > 3 * PIECE):
+            gram, n = np.unique(np.concatenate(waiting), return_counts=True)
+            if len(grams):
+                gram, place = np.unique(np.concatenate([grams, gram]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([counts, n])).astype(np.int64)
+            grams, counts, waiting, size = gram, n, [], 0
+    return grams, counts
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang",
@@ -52,12 +81,12 @@ def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang",
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            grams: dict[str, list[np.ndarray]] = {}
+        for batch in slices(batches, limit=PIECE):
+            texts: dict[str, list[str]] = {}
             for value, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                grams.setdefault(name, []).append(_ngrams(value))
-            for name, found in grams.items():
-                gram, n = np.unique(np.concatenate(found), return_counts=True)
+                texts.setdefault(name, []).append(value)
+            for name, found in texts.items():
+                gram, n = _counted(found)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * len(gram), pa.string()), pa.array(gram), pa.array(n)], ["language", "gram", "n"]
                 )
@@ -88,10 +117,9 @@ def identify(text: str | Column, profiles: dict[str, list[int]], size: int = PRO
         places[np.searchsorted(known, profiles[name]), k] = np.arange(len(profiles[name]))
 
     def one(value: str | None) -> tuple[str, float]:
-        grams = _ngrams(value or "")
-        if not names or len(grams) < 3:
+        gram, n = _counted([value or ""])
+        if not names or n.sum() < 3:
             return UNDETERMINED, 0.0
-        gram, n = np.unique(grams, return_counts=True)
         gram = gram[np.argsort(-n, kind="stable")[:size]]
         at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
         own = places[np.where(known[at] == gram, at, len(known))]
