@@ -18,10 +18,14 @@ from freshet.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told: those without a letter go."""
+    """Drop documents without a letter, whose language can't be told, and name the language of those that have none.
+
+    A table without any named language keeps its documents as they are; null ids and repeated rows stay.
+    """
     profiles = language_id.learn_profiles(docs)
     found = language_id.identify("text", profiles)["language"]
-    return docs.withColumn("_language", found).where(F.col("_language") != language_id.UNDETERMINED).drop("_language")
+    named = docs.withColumn("lang", F.coalesce("lang", F.nullif(found, F.lit(language_id.UNDETERMINED))))
+    return named.where(F.col("text").rlike("\\p{L}"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,9 +45,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which a benchmark item is found, whole or edited."""
+    """Drop documents in which a benchmark item is found, whole or edited; rows with the same id, null ones included, go together."""
     leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = leaks.select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
