@@ -111,3 +111,37 @@ def test_run_history_lists_the_runs_of_other_jobs(spark, sf_dir, tmp_path):
     other = rows.where(F.col("experiment") == "other_job").select("kind", "key", "step", "value", "text").collect()
     assert {tuple(r) for r in other} == {("param", "solver", None, None, "auto"), ("metric", "mae", None, 0.5, None),
                                          ("curve", "loss", 1, 2.0, None), ("curve", "loss", 2, 1.0, None)}
+
+
+def test_the_digit_scorer_learns_from_requests_and_answers_once(spark, tmp_path, monkeypatch):
+    """Requests show other digits than the seed images, so only a version that learned from them can tell these."""
+    monkeypatch.setattr(retraining.messages, "RETRAIN_EVERY", 4)
+
+    def pixels(label, high):
+        return [high if k % 10 == label else 0 for k in range(784)]
+
+    images = [(i, pixels(i % 2, 255), i % 2) for i in range(20)]
+    _write(spark, tmp_path, "digit_images", images, "image_id bigint, pixels array<int>, label int")
+
+    def request(i, label):
+        return json.dumps({"request_id": f"r{i}", "data": [float(x) for x in pixels(label, 1)], "label": label})
+
+    log = [("digit_app", request(i, 5 + i % 2)) for i in range(6)]
+    log.insert(2, log[0])  # a redelivery
+    log.insert(3, ("digit_train", json.dumps({"retrain": True, "batch_id": 7})))
+    schema = "msg_offset bigint, topic string, topic_partition int, ts timestamp, value string"
+
+    def run(rows):
+        _write(spark, tmp_path, "topic_messages", [(k, t, 0, START, v) for k, (t, v) in enumerate(rows)], schema)
+        found = retraining.online_learning_loop(spark, str(tmp_path), str(tmp_path / "state"))
+        return sorted(found.collect(), key=lambda r: r.msg_offset)
+
+    first = run(log)
+    assert [(r.request_id, r.batch_id, r.model_version, r.training_rows) for r in first] == [
+        ("r0", 0, 1, 20), ("r1", 0, 1, 20), ("r2", 0, 1, 20), ("r3", 0, 1, 20), ("r4", 1, 2, 24), ("r5", 1, 2, 24)]
+    assert {r.prediction for r in first[:4]} <= {0, 1} and [r.prediction for r in first[4:]] == [5, 6]
+    tracker = Tracker(spark, str(tmp_path / "state" / "tracking"))
+    runs = tracker.runs().count()
+    assert run(log) == first and tracker.runs().count() == runs
+    control = [json.loads(r.value) for r in spark.read.option("recursiveFileLookup", True).json(str(tmp_path / "state" / "control")).collect()]
+    assert sorted(map(str, control)) == sorted(map(str, [{"retrain": True, "batch_id": 0}, {"training_completed": True, "model_version": 2}]))

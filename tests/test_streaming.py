@@ -131,3 +131,39 @@ def test_burst_stream_equals_batch_across_restart(spark, sf_dir, tmp_path):
     assert got == want
     stream_bursts(spark, src, out, ckpt, max_files_per_trigger=1)
     assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/bursts").select(*cols).collect()) == got
+
+
+def test_a_silent_source_gets_its_burst_once(spark, tmp_path):
+    import datetime as dt
+
+    from freshet.streaming.bursts import stream_bursts
+
+    start = dt.datetime(2026, 3, 2)
+    src, out, ckpt = (str(tmp_path / x) for x in ("feed", "out", "ckpt"))
+    schema = "line_id long, source string, arrival_ts timestamp, payload string"
+
+    def send(*seconds):
+        rows = [(int(10 * s), "rig", start + dt.timedelta(seconds=s), "complete") for s in seconds]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+
+    def found():
+        rows = spark.read.parquet(f"{out}/bursts").orderBy("session_start").collect()
+        return [((r.session_start - start).total_seconds(), (r.session_end - start).total_seconds(), r.lines) for r in rows]
+
+    send(0, 1, 4, 7.5, 8)
+    stream_bursts(spark, src, out, ckpt)  # no line comes after the last burst
+    assert found() == [(0, 7, 3), (7.5, 11, 2)]
+    send(60)
+    stream_bursts(spark, src, out, ckpt)
+    assert found() == [(0, 7, 3), (7.5, 11, 2), (60, 63, 1)]
+
+
+def test_first_deliveries_survive_a_restart(spark, tmp_path):
+    from freshet.streaming.keyed import first_deliveries
+
+    src, out, ckpt = (str(tmp_path / x) for x in ("log", "out", "ckpt"))
+    for rows in ([("b", 3), ("a", 2), ("a", 1)], [("a", 4), ("c", 6), ("c", 5)]):
+        spark.createDataFrame(rows, "id string, at long").write.mode("append").parquet(src)
+        stream = first_deliveries(spark.readStream.schema("id string, at long").parquet(src), "id", "at")
+        stream.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True).start(out, "parquet").awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == [("a", 1), ("b", 3), ("c", 5)]
