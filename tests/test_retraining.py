@@ -79,13 +79,23 @@ def test_regressor_keeps_the_latest_arrival_and_survives_a_stop_before_the_note(
     _write(spark, telemetry, "telemetry_lines", feed, "line_id bigint, source string, arrival_ts timestamp, payload string")
     # a version registered by a run that stopped before it noted the burst as finished
     tracker = Tracker(spark, f"{state}/tracking")
-    stopped = tracker.register("turbofan_rul_reg", None, "stopped run", trigger_key=f"rig-a@{(START + dt.timedelta(seconds=1)).isoformat()}")
+    stopped = tracker.register("turbofan_rul_reg", None, "stopped run", trigger_key=f"rig-a@{(at[-1] + dt.timedelta(seconds=4)).isoformat()}")
     rows = retraining.rolling_retrain(spark, str(telemetry), 3, "rul", state).where("source is not null").collect()
     assert {r.source: r.version for r in rows} == {"rig-a": stopped, "rig-b": 3}
     newest = spark.read.parquet(f"{state}/snapshots/000002").where("unit_id = 100 and cycle = 1").first()
     assert newest[FEATURES[0]] == late[0][2]
 
 
+def test_lines_that_come_late_for_the_last_burst_are_learned(spark, telemetry):
+    state, feed = str(telemetry / "state"), _feed(1, random.Random(5))
+    schema = "line_id bigint, source string, arrival_ts timestamp, payload string"
+    for known in (40, 60, 60):
+        _write(spark, telemetry, "telemetry_lines", feed[:known], schema)
+        versions = retraining.rolling_retrain(spark, str(telemetry), 2, "label", state).orderBy("version").collect()
+    assert [r.version for r in versions] == [1, 2, 3] and versions[2].windows == versions[1].windows + 20
+    assert spark.read.parquet(f"{state}/snapshots/000002").where("unit_id = 100").count() == 60
+
+
 def test_digit_orders_are_trained_once(spark, tmp_path):
     rng = random.Random(1)
     images = [(i, [255 if (k % 10 == i % 10) else rng.randrange(20) for k in range(784)], i % 10) for i in range(60)]
