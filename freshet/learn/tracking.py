@@ -15,6 +15,7 @@ import datetime as dt
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ class Tracker:
         return f"{self.root}/model_events"
 
     def events(self) -> DataFrame:
-        return self._read(self.events_path, EVENT_SCHEMA)
+        return self._read(self.events_path, EVENT_SCHEMA).select(EVENT_SCHEMA.names)
 
     def model_path(self, name: str, version: int) -> str:
         return f"{self.root}/models/{name}/{version}"
@@ -117,18 +118,34 @@ class Tracker:
         row = self.events().where((F.col("model_name") == name) & (F.col("trigger_key") == trigger_key)).agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
+    def _claim(self, name: str) -> int:
+        """The next free version number of ``name``, taken by making a file that only one job can make."""
+        jvm = self.spark._jvm
+        latest = self.events().where(F.col("model_name") == name).agg(F.max("version")).first()[0]
+        version = int(latest or 0) + 1
+        while True:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/claims/{name}/{version}")
+            try:
+                if path.getFileSystem(self.spark._jsc.hadoopConfiguration()).createNewFile(path):
+                    return version
+            except Py4JJavaError as error:  # another job made it just now
+                if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+                    raise
+            version += 1
+
     def register(self, name: str, model, description: str, run_id: str | None = None, trigger_key: str | None = None,
                  promote: bool = True, extra: dict[str, DataFrame] | None = None) -> int:
         """Save ``model`` as the next version of ``name`` and make it Production (archiving the previous).
 
         With a ``trigger_key`` already registered, returns that version and writes nothing.
+        Jobs that register at the same time get different numbers; that of a job
+        which stops before it has written its events stays unused.
         """
         if trigger_key is not None:
             known = self.version_for(name, trigger_key)
             if known is not None:
                 return known
-        latest = self.events().where(F.col("model_name") == name).agg(F.max("version")).first()[0]
-        version = 1 if latest is None else int(latest) + 1
+        version = self._claim(name)
         path = self.model_path(name, version)
         if model is not None:
             model.write().overwrite().save(f"{path}/model")
@@ -141,9 +158,14 @@ class Tracker:
         if promote:
             rows.append((base + 2, name, version, "transition", "Production", True, None, run_id,
                          now + dt.timedelta(microseconds=1), trigger_key))
-        self.spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(self.events_path)
+        self.spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(f"{self.events_path}/claim={name}-{version}")
         return version
 
 
+def shared_tracker(spark: SparkSession) -> Tracker:
+    """The registry that training jobs share: version numbers go on from one run to the next."""
+    return Tracker(spark, f"{checkpoint_root(spark)}/freshet/registry")
+
+
 def params_json(params: dict) -> str:
     return json.dumps(params, sort_keys=True, default=str)

@@ -7,9 +7,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.learn.tracking import Tracker
+from freshet.learn.tracking import shared_tracker
 from freshet.operators import metrics
-from freshet.session import run_folder
 from freshet.sources.tables import read_table
 
 MEASUREMENTS = ["fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides",
@@ -66,7 +65,7 @@ def wine_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.5, l1_
     m = metrics.regression_metrics(scored, "quality", "prediction", []).first()
     counts = complete.groupBy("part").count().collect()
     n = {r["part"]: r["count"] for r in counts}
-    tracker = Tracker(spark, run_folder(spark, "wine_tracking"))
+    tracker = shared_tracker(spark)
     run = tracker.log_run("wine_quality", {"alpha": alpha, "l1_ratio": l1_ratio},
                           {"rmse": m.rmse, "mae": m.mae, "r2": m.r2},
                           {"objective": list(model.summary.objectiveHistory)})
@@ -86,4 +85,4 @@ def run_history(spark: SparkSession, data_dir: str, alphas: tuple[float, ...] =
     """
     for alpha in alphas:
         wine_elastic_net(spark, data_dir, alpha, l1_ratio)
-    return Tracker(spark, run_folder(spark, "run_history")).history()
+    return shared_tracker(spark).history()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from freshet.learn.tracking import Tracker
+from freshet.learn.tracking import Tracker, shared_tracker
 from freshet.operators import registry
 from freshet.session import checkpoint_root, run_folder
 
@@ -41,3 +43,18 @@ def test_run_folders_live_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_jobs_that_register_at_once_get_different_versions(spark, tmp_path):
+    tracker = Tracker(spark, str(tmp_path / "t"))
+    with ThreadPoolExecutor(4) as pool:
+        versions = list(pool.map(lambda k: tracker.register("m", None, f"job {k}"), range(4)))
+    assert sorted(versions) == [1, 2, 3, 4]
+    assert tracker.events().where("event_type = 'register'").select("version").distinct().count() == 4
+
+
+def test_training_runs_share_one_registry(spark):
+    first = shared_tracker(spark).register("shared", None, "one run")
+    assert shared_tracker(spark).register("shared", None, "the next run") == first + 1
+    stages = registry.version_stages(shared_tracker(spark).events().drop("trigger_key")).where("model_name = 'shared'")
+    assert {r.version: r.stage for r in stages.collect()} == {first: "Archived", first + 1: "Production"}
