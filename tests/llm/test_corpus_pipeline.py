@@ -51,3 +51,9 @@ def test_long_texts_are_counted_in_pieces(monkeypatch):
     monkeypatch.setattr(language_id, "PIECE", 50)
     for a, b in zip(whole, language_id._counted([text, "", "a", text[:90]])):
         assert a.tolist() == b.tolist()
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    rows = [(4, prose(8), "en"), (2, prose(8), "en"), (2, prose(8), "en"), (None, prose(9), "en"), (None, prose(9), "en"), (7, prose(10), "en")]
+    kept = corpus_pipeline.without_near_copies(spark, table(spark, rows), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("2", prose(8)), ("None", prose(9)), ("7", prose(10))])
