@@ -39,9 +39,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies; repeated rows become one."""
     groups = simhash.simhash_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
-    return kept.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    # ids in a struct are never null, so one shuffle of the texts by them serves both steps
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("_id")).distinct()
+    kept = docs.withColumns({"_id": F.struct("doc_id"), "_hash": F.xxhash64("text")}).join(first, "_id", "left_semi")
+    return kept.dropDuplicates(["_id", "_hash"]).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
