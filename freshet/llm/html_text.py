@@ -2,9 +2,11 @@
 
 A page becomes a row of tokens, words and tags.  Words score positive, tags
 negative, and each by a weight learned from pages whose main part is marked up;
-one linear scan (Kadane's) finds the contiguous run with the highest sum.  Parts
-that are never article text, such as scripts, menus, forms and adverts, are
-left out before.
+one linear scan (Kadane's) finds the contiguous run with the highest sum.  Where a
+page marks its main part, words outside it score negative and tags within it cost
+nothing, so that no part of a marked article is lost.  Parts that are never article
+text, such as scripts, menus, forms and adverts, each count as one tag and are left
+out of the run.
 """
 
 from __future__ import annotations
@@ -31,14 +33,22 @@ EMPTY = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 INLINE = ("a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr", "nobr", "input")
-#: Words in a class, id or role that name something beside the article.
+#: Words in a class or role that name something beside the article.
 NAMES = ("ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo",
          "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "footer", "sidebar", "widget", "cookie",
          "cookies", "consent", "gdpr", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "login", "search",
          "comment", "comments", "disqus", "replies", "respond", "share", "sharing", "social", "related", "recommended",
          "pagination", "pager", "toolbar", "masthead", "complementary", "contentinfo", "dialog", "alert", "skip")
-#: A wrapper of everything may name what it has, as in "with-sidebar".
-HAVING = ("no", "has", "with", "without", "open", "closed")
+#: Words that such a name may have besides, as in "site-nav"; with any other word it names something else.
+PLACES = ("site", "page", "main", "top", "bottom", "left", "right", "primary", "secondary", "global", "box", "block", "bar",
+          "list", "area", "section", "wrapper", "wrap", "container", "inner", "outer", "item", "items", "slot", "unit", "link",
+          "links", "button", "buttons", "icons", "post", "posts", "article", "articles", "stories", "header", "form", "panel",
+          "thread", "body", "reader", "user")
+#: Elements whose id counts as a name too; that of a heading or section is made from its title.
+BOXES = ("div", "ul", "ol", "table")
+#: Open elements that a start tag ends, by its name; every other block ends an open paragraph.
+ENDS = {"li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "td": ("p", "td", "th"), "th": ("p", "td", "th"),
+        "tr": ("p", "td", "th", "tr"), "tbody": ("p", "td", "th", "tr", "thead", "tbody")}
 #: Marked main parts, the pages with which serve as labelled ones.
 MAIN = ("article", "main")
 #: Labelled pages that the weights are fitted on, at most.
@@ -50,12 +60,14 @@ TAGS = (*INLINE, "address", "blockquote", "dd", "details", "div", "dl", "dt", "f
 #: Weights of what no labelled page has, and the bounds of learned ones.
 WORD, TAG = 1.0, -0.5
 LEAST_WORD, DEAREST_TAG = 0.5, (-2.0, -0.01)
+#: What stands for a part that is left out.
+GAP = "/beside"
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?|<[!?/][^>]*>?|(?P<text>[^<]+|<)",
     re.S,
 )
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
@@ -67,43 +79,93 @@ def _beside(name: str, rest: str, within: bool) -> bool:
         return False
     if _HIDDEN.search(rest):
         return True
-    names = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMED.finditer(rest))
-    if name in MAIN:
-        return not {"comment", "reply"}.isdisjoint(names.lower().split())
-    words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
-    return not words.isdisjoint(NAMES) and words.isdisjoint(HAVING)
+    for kind, *value in _NAMED.findall(rest):
+        if kind.lower() == "id" and (within or name not in BOXES):
+            continue
+        for given in "".join(value).split():
+            words = {w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", given).lower()) if len(w) > 1}
+            if name in MAIN:
+                if given.lower() in ("comment", "reply"):
+                    return True
+            elif not words.isdisjoint(NAMES) and words <= {*NAMES, *PLACES}:
+                return True
+    return False
+
+
+class _Open:
+    """The open elements of a page: blocks, and inline ones that stand beside the article."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: dict[str, list[int]] = {}
+        self.main: list[int] = []  # places of marked main parts
+        self.beside: int | None = None  # place of the element beside the article
+
+    def push(self, name: str) -> None:
+        self.places.setdefault(name, []).append(len(self.names))
+        self.names.append(name)
+
+    def cut(self, size: int) -> None:
+        """Close all but the outermost ``size`` elements."""
+        while len(self.names) > size:
+            self.places[self.names.pop()].pop()
+        while self.main and self.main[-1] >= size:
+            self.main.pop()
+        if self.beside is not None and self.beside >= size:
+            self.beside = None
+
+    def start(self, name: str) -> None:
+        """Close what the start tag of a block ends without an end tag."""
+        size = len(self.names)
+        for k in range(size - 1, -1, -1):
+            if self.names[k] in ENDS.get(name, ("p",)):
+                size = k
+            elif self.names[k] not in INLINE:
+                break
+        self.cut(size)
+
+    def end(self, name: str) -> None:
+        """Close an element and all within it; a stray end tag doesn't close a main part."""
+        place = self.places.get(name)
+        if place and (not self.main or place[-1] >= self.main[-1]):
+            self.cut(place[-1])
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Tags and texts of a page: (tag or empty, text, whether in a marked main part, whether beside the article)."""
-    at, size, main, seen = 0, len(page), 0, False
-    beside: list[str] = []  # the element beside the article, and those of its name open within it
+    at, size, seen, within = 0, len(page), False, _Open()
     while at < size:
         m = _TOKEN.match(page, at)
         at = m.end()
         if m["text"]:
-            yield "", m["text"], main > 0, bool(beside)
+            yield "", m["text"], bool(within.main), within.beside is not None
             continue
         if not m["name"]:
             continue
-        name, end = m["name"].lower(), bool(m["end"])
-        if name in RAW and not end:
+        name = m["name"].lower()
+        if m["end"]:
+            beside = within.beside is not None
+            within.end(name)
+            yield "/" + name, "", bool(within.main), beside
+            continue
+        if name in RAW:
             closing = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(page, at)
             at = closing.end() if closing else size
             continue
-        aside = not end and name not in EMPTY and _beside(name, m["rest"], main > 0)
-        if beside:
-            if name in MAIN and not end and not aside and not seen:
-                beside.clear()  # an element that was never closed, or a wrapper, doesn't swallow the article
-            elif name == beside[0] and end:
-                beside.pop()
-            elif name == beside[0] and not m["rest"].endswith("/"):
-                beside.append(name)
-        elif aside:
-            beside.append(name)
-        if name in MAIN and not beside:
-            main, seen = max(0, main - 1) if end else main + 1, True
-        yield ("/" if end else "") + name, "", main > 0, bool(beside)
+        if name not in INLINE:
+            within.start(name)
+        aside = name not in EMPTY and _beside(name, m["rest"], bool(within.main))
+        if name in MAIN and not aside and not seen:
+            within.beside = None  # an element that was never closed, or a wrapper, doesn't swallow the article
+        inner = within.beside is not None
+        if name not in EMPTY and (name not in INLINE or aside or inner and name == within.names[within.beside]):
+            if aside and not inner:
+                within.beside = len(within.names)
+            elif name in MAIN and not inner:
+                within.main.append(len(within.names))
+                seen = True
+            within.push(name)
+        yield name, "", bool(within.main), within.beside is not None
 
 
 def learn_weights(pages: DataFrame, html: str = "html", most: int = LABELLED_PAGES) -> dict[str, float]:
@@ -142,28 +204,50 @@ def learn_weights(pages: DataFrame, html: str = "html", most: int = LABELLED_PAG
     return {t: max(LEAST_WORD, w) if not t else min(DEAREST_TAG[1], max(DEAREST_TAG[0], w)) for t, w in odds.items()}
 
 
-def extract(page: str, weights: dict[str, float]) -> str:
-    """The main text of one page, its blocks joined by line feeds."""
+def best_run(scores: list[float]) -> tuple[int, int]:
+    """The contiguous run with the highest sum, as (start, end exclusive); the longest one that ends last if several have it."""
+    best, best_sum, start, total = (0, 0), 0.0, 0, 0.0
+    for k, score in enumerate(scores):
+        total += score
+        if total < 0:
+            start, total = k + 1, 0.0
+        elif total >= best_sum:
+            best, best_sum = (start, k + 1), total
+    return best
+
+
+def scored(page: str, weights: dict[str, float]) -> tuple[list[tuple[str, str]], list[float]]:
+    """The tokens of a page, (tag, text), and the score of each; a part beside the article is one token."""
     tokens = list(_tokens(page))
     marked = any(main and text.strip() and not beside for _, text, main, beside in tokens)
     parts: list[tuple[str, str]] = []
-    best, best_sum, start, total = (0, 0), 0.0, 0, 0.0
+    scores: list[float] = []
     for name, text, main, beside in tokens:
-        if beside or marked and not main:
-            if parts and parts[-1][0] != "/beside":
-                parts.append(("/beside", ""))  # what is left out still ends a block
-            continue
-        parts.append((name, unescape(text)))
+        if beside:
+            if parts and parts[-1][0] == GAP:
+                continue
+            name, text = GAP, ""
+        text = unescape(text)
+        score = 0.0
         if not name:
-            total += weights.get("", WORD) * len(parts[-1][1].split())
-        elif not name.startswith("/") and name not in MAIN:
-            total += weights.get(name, weights.get("other", TAG) if name not in TAGS else TAG)
-        if total <= 0:
-            start, total = len(parts), 0.0
-        elif total >= best_sum:
-            best, best_sum = (start, len(parts)), total
+            score = weights.get("", WORD) * len(text.split()) * (-1 if marked and not main else 1)
+        elif marked and main or name in MAIN:
+            pass
+        elif name == GAP:
+            score = TAG
+        elif not name.startswith("/"):
+            score = weights.get(name, weights.get("other", TAG) if name not in TAGS else TAG)
+        parts.append((name, text))
+        scores.append(score)
+    return parts, scores
+
+
+def extract(page: str, weights: dict[str, float]) -> str:
+    """The main text of one page, its blocks joined by line feeds."""
+    parts, scores = scored(page, weights)
+    start, stop = best_run(scores)
     blocks, line = [], []
-    for name, text in parts[best[0] : best[1]]:
+    for name, text in parts[start:stop]:
         if not name:
             line.append(text)
         elif name == "br":

@@ -457,6 +457,37 @@ def test_main_text_of_pages(spark):
     assert unescape("&amp;") == "&"
 
 
+def test_articles_keep_all_their_text():
+    text = "Some words of the story stand here in a row."
+    weights = {"": 0.5, "p": -0.01, "td": -2.0, "other": -2.0}
+    inside = {
+        f"<h2 id='search-and-rescue'>Search</h2><p>{text}": f"Search\n{text}",
+        f"<section id='related-work'><p>{text}</section><p>{text}": f"{text}\n{text}",
+        f"<div class='social-science'>{text}</div>": text,
+        f"<p>{text}<p class=notice>Gone<p>{text}": f"{text}\n{text}",
+        f"<ul><li class=share>Gone<li>{text}</ul><p>{text}": f"{text}\n{text}",
+        f"<p>{text}<div class='site-nav ad-slot'><div>Gone</div> gone</div><span class=ad>gone <span>gone</span> gone</span> End": f"{text}\nEnd",
+        f"<p>{text}</div><aside>{text * 5}</aside><table><tr><td>1<td>2</table>": f"{text}\n1\n2",
+    }
+    for html, want in inside.items():
+        assert html_text.extract(f"<div><p>Top</p><article>{html}</article><p>Beside</div>", weights) == want
+        assert html_text.extract(f"<nav>Menu</nav><div>{html}</div><footer>Foot</footer>", {"": 1.0, "td": -0.01}) == want
+
+
+def test_marks_are_not_needed():
+    weights = {"": 0.5, "h1": -0.01, "p": -0.01}
+    page = MARKED.format(1)
+    assert html_text.extract(re.sub("</?article>", "", page), weights) == html_text.extract(page, weights) == "T1\nOne bold & two."
+
+
+def test_scan_finds_the_best_of_all_runs():
+    mixer = random.Random(31)
+    for _ in range(300):
+        scores = [mixer.choice([-2, -1, -0.5, 0, 0.5, 1, 3]) for _ in range(mixer.randint(0, 14))]
+        start, stop = html_text.best_run(scores)
+        assert sum(scores[start:stop]) == max(sum(scores[a:b]) for a in range(len(scores) + 1) for b in range(a, len(scores) + 1))
+
+
 # --- URLs
 
 
