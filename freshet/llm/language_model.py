@@ -29,9 +29,9 @@ from freshet.llm.words import coded_words, slices
 STATES = 8
 #: Frequent words with a class of their own, and classes by ending for all others.
 FREQUENT, ENDINGS = 2048, 2048
-#: Rounds of training that take a share of the texts each; a last one takes all.
-ROUNDS = 6
-#: Words that training follows in one go; scores follow whole texts.
+#: Rounds of training; each takes all training texts.
+ROUNDS = 7
+#: Words that training follows in one go, so that one long text takes no longer than many short ones; scores follow whole texts.
 STRETCH = 256
 #: Share of the overall class frequencies in each state's.
 SMOOTHING = 0.05
@@ -158,16 +158,15 @@ def _train(coded: DataFrame, frequency: np.ndarray, seed: int) -> Model:
     emits = frequency[:, None] * mixer.uniform(0.5, 1.5, (len(frequency), STATES))
     stay = np.full((STATES, STATES), 0.02 / max(1, STATES - 1)) + np.eye(STATES) * 0.98
     model = _model(np.full(STATES, 1.0), stay, emits, frequency)
-    for turn in range(ROUNDS + 1):
-        share = turn if turn < ROUNDS else None
+    for _ in range(ROUNDS):
 
-        def expect(batches: Iterator[pa.RecordBatch], model: Model = model, share: int | None = share) -> Iterator[pa.RecordBatch]:
+        def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             total = None
             for batch in batches:
                 for k in range(batch.num_rows):
                     held, lengths, classes = (c.slice(k, 1).flatten() for c in batch.columns)
                     chosen = ~np.asarray(held.to_numpy(zero_copy_only=False), bool)
-                    counts = expected_counts(model, np.asarray(classes), np.asarray(lengths), chosen, share)
+                    counts = expected_counts(model, np.asarray(classes), np.asarray(lengths), chosen)
                     total = counts if total is None else total + counts
             if total is not None:
                 at = np.flatnonzero(total)
@@ -189,13 +188,14 @@ def _model(first: np.ndarray, moves: np.ndarray, emits: np.ndarray, frequency: n
     return Model(first / first.sum(), moves / moves.sum(axis=1, keepdims=True), np.vstack([emits, np.ones(STATES)]))
 
 
-def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray, chosen: np.ndarray, share: int | None) -> np.ndarray:
-    """Expected counts of first states, moves and emissions, in one array.
+def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Expected counts of first states, moves and emissions over the ``chosen`` texts, in one array.
 
-    Texts are cut into stretches of :data:`STRETCH` words; ``share`` takes every
-    :data:`ROUNDS`-th one.
+    Texts are cut into stretches of :data:`STRETCH` words.  A stretch within a text
+    starts from the states' usual shares and counts no first state.
     """
     first, moves = model.first.astype(np.float32), model.moves.astype(np.float32)
+    usual = np.linalg.matrix_power(model.moves, 1 << 12).mean(axis=0).astype(np.float32)
     unseen = len(model.emits) - 1
     emits = np.vstack([model.emits, np.ones(STATES)]).astype(np.float32)  # and a row for what follows a stretch's end
     starts = np.cumsum(lengths) - lengths
@@ -203,8 +203,6 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray, chos
     within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     begin = np.repeat(starts[chosen], pieces) + within * STRETCH
     size = np.minimum(np.repeat((starts + lengths)[chosen], pieces) - begin, STRETCH)
-    if share is not None:
-        begin, size = begin[share::ROUNDS], size[share::ROUNDS]
     out = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((unseen, STATES))]
     order = np.argsort(size)
     for part in np.array_split(order, max(1, len(order) // 2048)):
@@ -216,7 +214,7 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray, chos
         seen = np.where(real, classes[np.minimum(at, len(classes) - 1)], unseen + 1)
         alpha = np.empty((steps, len(part), STATES), np.float32)
         scale = np.empty((steps, len(part), 1), np.float32)
-        state = np.broadcast_to(first, (len(part), STATES))
+        state = np.where(within[part, None] == 0, first, usual)
         for t in range(steps):
             state = (state @ moves if t else state) * emits[seen[t]]
             scale[t] = state.sum(axis=1, keepdims=True)
@@ -230,7 +228,7 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray, chos
             pairs += alpha[t - 1].T @ (ahead * real[t][:, None])
             beta = ahead @ moves.T
         alpha[0] *= beta
-        out[0] += alpha[0].sum(axis=0)
+        out[0] += alpha[0][within[part] == 0].sum(axis=0)
         out[1] += pairs * moves
         flat = seen.ravel()
         for k in range(STATES):

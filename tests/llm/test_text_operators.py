@@ -9,6 +9,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from html import unescape
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -215,6 +216,34 @@ def test_forward_recursion_sums_over_all_paths():
     assert 10 ** got[0] == pytest.approx(total)
 
 
+def test_expected_counts_sum_over_all_paths():
+    mixer = np.random.default_rng(6)
+    n = language_model.STATES
+    model = language_model.Model(mixer.dirichlet(np.ones(n)), mixer.dirichlet(np.ones(n), n), mixer.dirichlet(np.ones(5), n).T)
+    texts = [[0, 3, 4, 0], [1], [2, 2], [3, 1, 0]]
+    chosen = np.array([True, True, False, True])
+    first, moves, emits = np.zeros(n), np.zeros((n, n)), np.zeros((4, n))
+    for text in np.array(texts, object)[chosen]:
+        paths = list(product(range(n), repeat=len(text)))
+        chance = [model.first[p[0]] * np.prod([model.moves[a, b] for a, b in zip(p, p[1:])]) * np.prod(model.emits[text, p]) for p in paths]
+        for path, share in zip(paths, np.array(chance) / sum(chance)):
+            first[path[0]] += share
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += share
+            for word, state in zip(text, path):
+                if word < 4:  # the last row is for unseen words
+                    emits[word, state] += share
+    got = language_model.expected_counts(model, np.concatenate(texts), np.array([len(t) for t in texts]), chosen)
+    assert got == pytest.approx(np.concatenate([first, moves.ravel(), emits.ravel()]), abs=1e-4)
+
+
+def test_a_long_text_has_one_first_state():
+    n = language_model.STATES
+    model = language_model.Model(np.full(n, 1 / n), np.full((n, n), 1 / n), np.full((3, n), 0.5))
+    got = language_model.expected_counts(model, np.zeros(1000, int), np.array([1000]), np.array([True]))
+    assert got[:n].sum() == pytest.approx(1, abs=1e-4) and got[n + n * n :].sum() == pytest.approx(1000, rel=1e-4)
+
+
 # --- benchmark items
 
 
