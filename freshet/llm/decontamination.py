@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.llm.bit_filter import has_bit, key_bits
 from freshet.llm.storage import stored
 from freshet.llm.words import coded_words, slices
 
@@ -25,8 +26,6 @@ SEED_WORDS = 3
 #: Share of an item's words that the best alignment is worth at least.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
-#: Bits of the filter that most runs of words fail; its size doesn't depend on the benchmark.
-FILTER_BITS = 1 << 26
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,7 +60,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", docume
     words, and null or empty texts, are never found; repeated rows count once.  An
     item with several texts is found by each of them.
     """
-    spark = docs.sparkSession
 
     def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -78,17 +76,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", docume
     seeds = stored(items.mapInArrow(seeds_of, f"item {kind}, seed bigint, words bigint").distinct(), "seeds")
     longest = seeds.agg(F.max("words")).first()[0] or 0
     around = longest + longest // 2
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in seeds.select(F.pmod("seed", F.lit(FILTER_BITS)).alias("bit")).distinct().toLocalIterator():
-        bits[row["bit"] >> 3] |= 1 << (row["bit"] & 7)
-    wanted = spark.sparkContext.broadcast(bits)
+    wanted = docs.sparkSession.sparkContext.broadcast(key_bits(seeds, "seed"))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, codes, offsets, runs = _runs(batch.column(1), seed_words)
             at = _starts(offsets, seed_words)
-            bit = runs[at] % np.uint64(FILTER_BITS)
-            at = at[(wanted.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+            at = at[has_bit(wanted.value, runs[at])]
             if not len(at):
                 continue
             owner = np.searchsorted(offsets, at, side="right") - 1

@@ -9,7 +9,7 @@ wherever they stand and however many earlier documents they came from.  First
 holders keep theirs, so nothing is lost altogether.
 
 There are at most two runs a line, and no pairs of documents: the work grows with
-the text, also if a million documents share a passage.
+the text, also if a million documents share a passage.  Only texts with something to cut are shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.llm.bit_filter import may_match
 from freshet.llm.storage import stored
 from freshet.llm.words import slices
 
@@ -65,42 +66,45 @@ def remove_repeated_blocks(docs: DataFrame, text: str = "text", document: str =
 
     Returns all rows and columns of ``docs`` with the remaining ``text``, and
     ``removed_lines`` (a column of that name is replaced).  Documents count as
-    earlier by id, null ids as last, and equal ids by a hash of the text;
-    repeated rows count as one document and all keep what the first keeps.  Null
-    texts stay null, and texts without a repeated block stay as they are.
+    earlier by id, of any type that can be ordered, null ids as last, and equal
+    ids by a hash of the text; repeated rows count as one document and all keep
+    what the first keeps.  Null texts stay null, and texts without a repeated
+    block stay as they are.
     """
-    key = [F.coalesce(F.col(document).cast("bigint"), F.lit((1 << 63) - 1)).alias("_id"), F.xxhash64(text).alias("_hash")]
+    key = F.struct(F.col(document).isNull().alias("last"), F.col(document).alias("id"), F.xxhash64(text).alias("hash")).alias("doc")
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [shortest_runs(x, block_words) for x in batch.column(2).cast(pa.binary()).to_pylist()]
+            found = [shortest_runs(x, block_words) for x in batch.column(1).cast(pa.binary()).to_pylist()]
             owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
             flat = np.array([run for runs in found for run in runs], np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(owner), batch.column(1).take(owner), *(pa.array(flat[:, k]) for k in range(3))],
-                ["_id", "_hash", "run", "start", "stop"],
+                [batch.column(0).take(owner), *(pa.array(flat[:, k]) for k in range(3))], ["doc", "run", "start", "stop"]
             )
 
-    texts = docs.select(*key, F.col(text).alias("text")).where("text is not null")
-    runs = stored(texts.mapInArrow(runs_of, "_id bigint, _hash bigint, run bigint, start bigint, stop bigint"), "line-runs")
-    doc = F.struct("_id", "_hash")
-    holders = runs.groupBy("run").agg(F.min(doc).alias("first"), F.max(doc).alias("last"))
-    later = runs.join(holders.where("first != last").select("run", "first"), "run").where(doc != F.col("first"))
-    repeated = later.groupBy("_id", "_hash").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts"))
+    texts = docs.select(key, F.col(text).alias("text")).where("text is not null")
+    kind = texts.schema["doc"].dataType.simpleString()
+    runs = stored(texts.mapInArrow(runs_of, f"doc {kind}, run bigint, start bigint, stop bigint"), "line-runs")
+    holders = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    later = runs.join(holders.where("first != last").select("run", "first"), "run").where("doc != first")
+    repeated = later.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts = pa.array([_joined(x) for x in batch.column(2).to_pylist()], batch.schema.field(2).type)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), cuts], batch.schema.names)
-
-    cuts = stored(repeated.mapInArrow(join_runs, "_id bigint, _hash bigint, _cuts array<struct<start:bigint,stop:bigint>>"),
-                  "line-cuts")
-    keyed = docs.withColumns({"_id": key[0], "_hash": key[1]}).join(cuts, ["_id", "_hash"], "left")
+            cuts = pa.array([_joined(x) for x in batch.column(1).to_pylist()], batch.schema.field(1).type)
+            yield pa.RecordBatch.from_arrays([batch.column(0), cuts], batch.schema.names)
+
+    cuts = stored(repeated.mapInArrow(join_runs, f"doc {kind}, cuts array<struct<start:bigint,stop:bigint>>"), "line-cuts")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    cut = may_match(cuts, F.xxhash64("doc"), F.xxhash64("doc"))
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    whole = rows.where(~cut).select(*others, F.lit(0).cast("bigint").alias("removed_lines"))
     # what stays lies between the end of one block and the start of the next
-    lines_of = F.when(F.col("_cuts").isNotNull(), F.split(text, "\n"))
-    kept = F.expr("""array_join(flatten(transform(concat(array(-1L), _cuts.stop), (stop, k) ->
-        slice(_lines, cast(stop + 2 as int), cast(coalesce(get(_cuts.start, k), size(_lines)) - stop - 1 as int)))), '\n')""")
-    gone = F.expr("aggregate(_cuts, 0L, (n, x) -> n + x.stop - x.start + 1)")
-    return keyed.withColumn("_lines", lines_of).withColumns({
-        text: F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(kept), "removed_lines": F.coalesce(gone, F.lit(0)),
-    }).select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")
+    kept = F.expr("""array_join(flatten(transform(concat(array(-1L), cuts.stop), (stop, k) ->
+        slice(lines, cast(stop + 2 as int), cast(coalesce(get(cuts.start, k), size(lines)) - stop - 1 as int)))), '\n')""")
+    gone = F.expr("aggregate(cuts, 0L, (n, x) -> n + x.stop - x.start + 1)")
+    left = F.when(F.col("cuts").isNull(), F.col("row")[text]).otherwise(kept).alias(text)
+    changed = rows.where(cut).join(cuts, "doc", "left").withColumn("lines", F.when(F.col("cuts").isNotNull(), F.split(F.col("row")[text], "\n")))
+    changed = changed.select(*[left if c == text else o for c, o in zip([c for c in docs.columns if c != "removed_lines"], others)],
+                             F.coalesce(gone, F.lit(0)).alias("removed_lines"))
+    return whole.unionByName(changed)

@@ -17,7 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from freshet.llm import (bpe, conversations, decontamination, html_text, jaccard_join, language_id, language_model, line_dedup, quality_rules,
+from freshet.llm import (bit_filter, bpe, conversations, decontamination, html_text, jaccard_join, language_id, language_model, line_dedup, quality_rules,
                          simhash, spelling)
 from freshet.llm.components import connected_components
 from freshet.llm.personal_data import listed, personal_data
@@ -391,6 +391,25 @@ def test_passages_in_short_lines_and_from_several_documents_go(spark):
     assert [(r["text"], r["removed_lines"]) for r in rows] == [(texts[0], 0), (texts[1], 0), (own[3], 5), (own[4], 3)]
 
 
+def test_text_ids_and_clashing_columns_come_through(spark):
+    passage, own = " ".join(f"p{k}" for k in range(30)), " ".join(f"o{k}" for k in range(30))
+    rows = [("b", f"{own}\n{passage}", 1, "x"), ("a", passage, 2, "y"), (None, passage, 3, None), ("c", None, 4, "z")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, doc int, cuts string").withColumnsRenamed({"cuts": "row"})
+    got = line_dedup.remove_repeated_blocks(docs)
+    assert got.columns == ["doc_id", "text", "doc", "row", "removed_lines"]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == [("b", own, 1, "x", 1), ("a", passage, 2, "y", 0), (None, "", 3, None, 1),
+                                                                    ("c", None, 4, "z", 0)]
+
+
+def test_bit_filter_holds_every_key(spark):
+    keys = [0, 1, -1, 32767, 32768, 32769, (1 << 63) - 1, -(1 << 63), bit_filter.FILTER_BITS - 1, bit_filter.FILTER_BITS]
+    table = spark.createDataFrame([(k,) for k in [*keys, None]], "k long")
+    bits = bit_filter.key_bits(table, "k")
+    assert bit_filter.has_bit(bits, np.array(keys).view(np.uint64)).all()
+    assert np.unpackbits(bits).sum() == len({k % bit_filter.FILTER_BITS for k in keys})
+    assert not bit_filter.key_bits(table.limit(0), "k").any()
+
+
 def test_nothing_stays_that_aligning_all_pairs_finds(spark):
     mixer = random.Random(22)
     pool = ["", "", *(sentence(mixer, n) for n in (1, 3, 5, 8, 9, 12, 14, 20, 24, 26) for _ in range(3))]
