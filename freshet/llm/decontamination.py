@@ -2,10 +2,13 @@
 
 Runs of a few words of every item (seeds) are looked up in all texts.  Around the
 seeds found, a passage of the text is aligned with the item by Smith-Waterman
-over words, which also scores copies with words changed, left out or added.  One
-seed is enough, however frequent it is: many edited copies make their seeds
-frequent too.  Only passages with too few of the item's words to reach the least
-score are passed over.
+over words, which also scores copies with words changed, left out or added.
+
+An item is joined by its rare seeds.  A copy that reaches the least score, with
+words changed or left out, shares a number of seeds that follows from the item's
+length; one fewer, the most frequent in the texts, can do without a join, as any
+such copy still has another.  Only copies with so many added words that hardly
+three in a row are left can be missed.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.bit_filter import has_bit, key_bits
@@ -48,9 +51,23 @@ def _starts(offsets: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(offsets[:-1], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def rare_seeds(seeds: DataFrame, found: DataFrame, seed_words: int = SEED_WORDS, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The seeds by which items are joined: all but the most frequent in ``found`` that every copy can spare.
+
+    ``seeds`` has a row for each place of a seed in an item's text (item, own, seed,
+    words), ``found`` one for each ``seed`` found in a text.  Seeds found nowhere are left out.
+    """
+    counted = seeds.groupBy("item", "own", "seed", "words").count().join(found.groupBy("seed").agg(F.count("*").alias("n")), "seed")
+    # each changed or missing word costs a match and a penalty, and cuts the copy once more
+    errors = F.col("words") * (1 - least_score) / 2
+    shared = F.floor(F.col("words") * least_score - errors * (seed_words - 2)) - (seed_words - 1)
+    passed = F.sum("count").over(Window.partitionBy("item", "own").orderBy(F.desc("n"), "seed"))
+    return counted.withColumn("spared", passed < shared).where("not spared").select("item", "own", "seed")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", document: str = "doc_id",
                item: str = "item_id", item_text: str = "text", seed_words: int = SEED_WORDS,
-               least_score: float = LEAST_SCORE) -> DataFrame:
+               least_score: float = LEAST_SCORE, all_seeds: bool = False) -> DataFrame:
     """Pairs of documents and benchmark items found in them.
 
     Returns ``document``, ``item``, ``score`` (the alignment's worth divided by
@@ -58,7 +75,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", docume
     of the text that it covers (from 0, end exclusive), for the best place of each
     pair.  Letters A to Z count as lower case.  Items shorter than ``seed_words``
     words, and null or empty texts, are never found; repeated rows count once.  An
-    item with several texts is found by each of them.
+    item with several texts is found by each of them.  ``all_seeds`` joins by frequent
+    seeds too, which finds more copies with many added words and takes far longer
+    where usual phrases stand in items.
     """
 
     def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,13 +86,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", docume
             at = _starts(offsets, seed_words)
             owner = np.searchsorted(offsets, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner)), pa.array(runs[at].view(np.int64)), pa.array(np.diff(offsets)[owner])],
-                ["item", "seed", "words"],
+                [batch.column(0).take(pa.array(owner)), batch.column(2).take(pa.array(owner)), pa.array(runs[at].view(np.int64)),
+                 pa.array(np.diff(offsets)[owner])], ["item", "own", "seed", "words"],
             )
 
-    items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).dropna().distinct()
+    items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).dropna().distinct().withColumn("own", F.xxhash64("text"))
     kind = items.schema["item"].dataType.simpleString()
-    seeds = stored(items.mapInArrow(seeds_of, f"item {kind}, seed bigint, words bigint").distinct(), "seeds")
+    seeds = stored(items.mapInArrow(seeds_of, f"item {kind}, own bigint, seed bigint, words bigint"), "seeds")
     longest = seeds.agg(F.max("words")).first()[0] or 0
     around = longest + longest // 2
     wanted = docs.sparkSession.sparkContext.broadcast(key_bits(seeds, "seed"))
@@ -103,12 +122,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", docume
     rows = docs.select(F.col(document).alias("doc"), F.col(text).alias("text")).where("text is not null")
     doc_kind = rows.schema["doc"].dataType.simpleString()
     hits = stored(rows.mapInArrow(passages, f"doc {doc_kind}, start bigint, passage string, seeds array<bigint>"), "passages")
-    candidates = (
-        hits.select("doc", "start", "passage", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item"), "seed")
-        .select("doc", "start", "passage", "item").distinct()
-        .join(items.withColumnRenamed("text", "item_text"), "item")
-        .select("doc", "item", "start", "passage", "item_text")
-    )
+    # ids alone are joined by seeds; texts are fetched for the pairs that are left
+    hits = hits.withColumn("place", F.struct("doc", "start", F.xxhash64("passage").alias("hash")))
+    found = hits.select("place", F.explode("seeds").alias("seed"))
+    joined = seeds.select("item", "own", "seed").distinct() if all_seeds else rare_seeds(seeds, found, seed_words, least_score)
+    pairs = found.join(joined, "seed").select("place", "item", "own").distinct()
+    candidates = pairs.join(items.withColumnRenamed("text", "item_text"), ["item", "own"]).join(
+        hits.select("place", "doc", "start", "passage"), "place").select("doc", "item", "start", "passage", "item_text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -247,6 +247,42 @@ def test_a_long_text_has_one_first_state():
 # --- benchmark items
 
 
+def test_rare_seeds_find_what_aligning_all_pairs_finds(spark):
+    mixer = random.Random(41)
+    items = [sentence(mixer, mixer.randint(8, 60)).split() for _ in range(25)]
+    for item in items:
+        item[2:5] = ["one", "of", "the"]
+    docs = []
+    for k in range(150):
+        copy = []
+        for word in items[k % 25]:
+            kind = mixer.random() * 8 / (k % 3 + 1)
+            copy += [] if kind < 0.3 else ["new"] if kind < 0.6 else [word, "added"] if kind < 0.9 else [word]
+        docs.append([*sentence(mixer, 20).split(), "one", "of", "the", *sentence(mixer, 5).split(), *copy])
+    want = set()
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            codes = {w: c for c, w in enumerate({*doc, *item})}
+            worth = decontamination.smith_waterman(np.array([codes[w] for w in item]), np.array([codes[w] for w in doc]))[0]
+            if worth >= 0.5 * len(item):
+                want.add((d, i))
+    texts = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(docs)], DOCS)
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(texts, benchmark).collect()}
+    assert len(want) > 100 and got <= want and len(got) >= 0.98 * len(want)
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(texts, benchmark, all_seeds=True).collect()} >= got
+
+
+def test_usual_phrases_join_no_long_item(spark):
+    seeds = spark.createDataFrame([(i, 0, s, n) for i, n in ((1, 30), (2, 8)) for s in (7, i * 100, *range(i * 100, i * 100 + n - 4))],
+                                  "item long, own long, seed long, words long")
+    found = spark.createDataFrame([(7,)] * 50 + [(s,) for s in range(300)], "seed long")
+    kept = {(r["item"], r["seed"]) for r in decontamination.rare_seeds(seeds, found).collect()}
+    # a copy of 30 words shares five seeds at least, so four can be spared; one of 8 words may share a single one
+    assert (1, 7) not in kept and (2, 7) in kept
+    assert sum(i == 1 for i, _ in kept) == 24
+
+
 def test_leaks_are_found_whole_and_edited(spark):
     mixer = random.Random(9)
     items = [(k, sentence(mixer, 30)) for k in range(12)] + [(99, None), (98, "too short"), (0, sentence(mixer, 30))]
