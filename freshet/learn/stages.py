@@ -1,26 +1,31 @@
 """MLlib pipeline stages for tabular preprocessing: crosses, min-max scaling, first-appearance codes.
 
 They compose with any MLlib learner in a ``Pipeline`` and save and load with
-MLlib's writers.  Fitted state (minimum and maximum per column, vocabularies
-in code order) is small and kept as JSON parameters of the model, as MLlib's
-own indexer keeps its labels; applying it is a projection of literal
-expressions, so transforms work on batch and streaming DataFrames alike.
+MLlib's writers.  A scaler keeps its minimum and maximum per column as a JSON
+parameter and applies them as literals.  An indexer keeps its vocabularies as
+a Parquet table, however many values they have, and joins them; both work on
+batch and streaming DataFrames.
 """
 
 from __future__ import annotations
 
 import json
 
-import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators import categories, scaling
+from freshet.session import run_folder
 
 
 class ColumnCrosser(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -85,37 +90,51 @@ class FirstAppearanceIndexer(Estimator, HasInputCols, DefaultParamsReadable, Def
 
     def _fit(self, df: DataFrame) -> "FirstAppearanceIndexerModel":
         cols = self.getInputCols()
-        vocab = categories.fit_vocabularies(df, cols, F.col(self.getOrDefault(self.orderCol)))
-        labels: dict[str, list[str]] = {c: [] for c in cols}
-        for r in sorted(vocab.select("column_name", "value", "code").collect(), key=lambda r: (r["column_name"], r["code"])):
-            labels[r["column_name"]].append(r["value"])
-        model = FirstAppearanceIndexerModel(vocabulary=json.dumps(labels),
-                                            handleInvalid=self.getOrDefault(self.handleInvalid))
-        return model.setInputCols(cols)
+        found = categories.fit_vocabularies(df, cols, F.col(self.getOrDefault(self.orderCol)))
+        path = run_folder(df.sparkSession, "vocabularies")
+        found.select("column_name", "value", "code").write.parquet(path)
+        model = FirstAppearanceIndexerModel(handleInvalid=self.getOrDefault(self.handleInvalid)).setInputCols(cols)
+        model.vocabulary = df.sparkSession.read.parquet(path)
+        return model
+
+
+class _VocabularyWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.vocabulary.write.parquet(f"{path}/vocabulary")
+
+
+class _VocabularyReader(DefaultParamsReader):
+    def load(self, path: str) -> "FirstAppearanceIndexerModel":
+        model = super().load(path)
+        model.vocabulary = self.sparkSession.read.parquet(f"{path}/vocabulary")
+        return model
 
 
 class FirstAppearanceIndexerModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    vocabulary = Param(Params._dummy(), "vocabulary", "JSON values per column in code order", TypeConverters.toString)
+    """Replaces values by their codes in ``vocabulary``, a table of column_name, value and code."""
+
     handleInvalid = Param(Params._dummy(), "handleInvalid", "keep, skip or error", TypeConverters.toString)
+    vocabulary: DataFrame
 
     @keyword_only
-    def __init__(self, vocabulary: str = "{}", handleInvalid: str = "keep", inputCols: list[str] | None = None):
+    def __init__(self, handleInvalid: str = "keep", inputCols: list[str] | None = None):
         super().__init__()
         self._set(**self._input_kwargs)
 
     def setInputCols(self, value: list[str]) -> "FirstAppearanceIndexerModel":
         return self._set(inputCols=value)
 
-    def labels(self) -> dict[str, list[str]]:
-        return json.loads(self.getOrDefault(self.vocabulary))
+    def write(self) -> _VocabularyWriter:
+        return _VocabularyWriter(self)
+
+    @classmethod
+    def read(cls) -> _VocabularyReader:
+        return _VocabularyReader(cls)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         mode = self.getOrDefault(self.handleInvalid)
-        entries = [(c, v, i) for c, values in self.labels().items() for i, v in enumerate(values)]
-        columns = [pa.array([e[k] for e in entries], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
-        # An Arrow table has a known size, by which Spark decides whether to broadcast it.
-        vocabulary = df.sparkSession.createDataFrame(pa.table(columns, ["column_name", "value", "code"]))
-        out = categories.encode(df, vocabulary, self.getInputCols(), unseen="flag")
+        out = categories.encode(df, self.vocabulary, self.getInputCols(), unseen="flag")
         if mode == "skip":
             out = out.where(F.col("unseen_column").isNull())
         elif mode == "error":
