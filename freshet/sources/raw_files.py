@@ -35,7 +35,8 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     starts = blocks.select("file", "block", "_first", before(Window.partitionBy("file").orderBy("block")).alias("_in_file"),
                            before(Window.orderBy("file", "block")).alias("_overall"))
     nth = F.col("_id") - F.col("_first") + 1
-    return raw.join(starts, ["file", "block"]).select(
+    # One row for each block: sent to the lines, which then stay where they are read.
+    return raw.join(F.broadcast(starts), ["file", "block"]).select(
         "value", "file", "block", (F.col("_in_file") + nth).alias("line"), (F.col("_overall") + nth).alias("row"))
 
 
@@ -82,7 +83,7 @@ def csv_records(lines: DataFrame, max_lines: int) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("file", "block", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"))
     within = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    d = d.join(totals, ["file", "block"]).withColumn("_before", F.col("_before") + F.coalesce(F.sum("_odd").over(within), F.lit(0)))
+    d = d.join(F.broadcast(totals), ["file", "block"]).withColumn("_before", F.col("_before") + F.coalesce(F.sum("_odd").over(within), F.lit(0)))
     d = d.withColumn("_quote", F.floor(F.col("_before") / 2))
     broken = (F.col("_odd") == 1) | (F.col("_before") % 2 == 1)
     whole = d.where(~broken).select(*_PLACE, F.lit(False).alias("unclosed"))

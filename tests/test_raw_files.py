@@ -55,3 +55,15 @@ def test_profile_by_hand(spark):
     df = spark.createDataFrame([(0.0, "ab"), (-0.0, ""), (2.5, None), (None, "ab")], "x double, t string")
     assert sorted(map(tuple, column_profile(df).collect())) == [("t", 4, 1, 2, 4.0), ("x", 4, 1, 2, 2.5)]
     assert sorted(map(tuple, column_profile(df.limit(0)).collect())) == [("t", 0, 0, 0, None), ("x", 0, 0, 0, None)]
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    (tmp_path / "t.txt").write_text("a\nb\nc\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        found = raw_files.numbered_lines(spark, str(tmp_path / "t.txt"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+        assert [(r.line, r.value) for r in found.orderBy("line").collect()] == [(1, "a"), (2, "b"), (3, "c")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
