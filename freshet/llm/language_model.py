@@ -33,6 +33,8 @@ FREQUENT, ENDINGS = 2048, 2048
 ROUNDS = 7
 #: Words that training follows in one go, so that one long text takes no longer than many short ones; scores follow whole texts.
 STRETCH = 256
+#: Stretches that training follows side by side; so few stay in a core's cache.
+AT_ONCE = 1024
 #: Share of the overall class frequencies in each state's.
 SMOOTHING = 0.05
 END = "\n"
@@ -198,6 +200,7 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray, chos
     usual = np.linalg.matrix_power(model.moves, 1 << 12).mean(axis=0).astype(np.float32)
     unseen = len(model.emits) - 1
     emits = np.vstack([model.emits, np.ones(STATES)]).astype(np.float32)  # and a row for what follows a stretch's end
+    back, every = np.ascontiguousarray(moves.T), np.ones((STATES, STATES), np.float32)
     starts = np.cumsum(lengths) - lengths
     pieces = -(-lengths[chosen] // STRETCH)
     within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -205,28 +208,31 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray, chos
     size = np.minimum(np.repeat((starts + lengths)[chosen], pieces) - begin, STRETCH)
     out = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((unseen, STATES))]
     order = np.argsort(size)
-    for part in np.array_split(order, max(1, len(order) // 2048)):
+    for part in np.array_split(order, -(-len(order) // AT_ONCE) or 1):
         if not len(part):
             continue
         steps = int(size[part].max())
         at = begin[part] + np.arange(steps)[:, None]
         real = np.arange(steps)[:, None] < size[part]
         seen = np.where(real, classes[np.minimum(at, len(classes) - 1)], unseen + 1)
+        ended = np.searchsorted(size[part], np.arange(steps), side="right")  # the shortest stretches come first
         alpha = np.empty((steps, len(part), STATES), np.float32)
-        scale = np.empty((steps, len(part), 1), np.float32)
-        state = np.where(within[part, None] == 0, first, usual)
+        alpha[0] = np.where(within[part, None] == 0, first, usual)
+        likely = emits.take(seen, axis=0)
         for t in range(steps):
-            state = (state @ moves if t else state) * emits[seen[t]]
-            scale[t] = state.sum(axis=1, keepdims=True)
-            state = state / scale[t]
-            alpha[t] = state
+            if t:
+                np.matmul(alpha[t - 1], moves, out=alpha[t])
+            alpha[t] *= likely[t]
+            scale = alpha[t] @ every  # the sum over all states, for each of them
+            alpha[t] /= scale
+            likely[t] /= scale
         beta = np.ones((len(part), STATES), np.float32)
         pairs = np.zeros((STATES, STATES))
         for t in range(steps - 1, 0, -1):
-            ahead = emits[seen[t]] * beta / scale[t]
+            ahead = likely[t] * beta
             alpha[t] *= beta
-            pairs += alpha[t - 1].T @ (ahead * real[t][:, None])
-            beta = ahead @ moves.T
+            pairs += alpha[t - 1, ended[t] :].T @ ahead[ended[t] :]
+            np.matmul(ahead, back, out=beta)
         alpha[0] *= beta
         out[0] += alpha[0][within[part] == 0].sum(axis=0)
         out[1] += pairs * moves
@@ -241,13 +247,13 @@ def likelihood(model: Model, classes: np.ndarray, lengths: np.ndarray) -> np.nda
     order = np.argsort(-lengths, kind="stable")
     starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
     live = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0] if len(sizes) else 0), side="right")
-    total = np.zeros(len(lengths))
+    total, every = np.zeros(len(lengths)), np.ones((STATES, STATES))
     state = np.broadcast_to(model.first, (len(sizes), STATES))
     for t, n in enumerate(live):
-        state = (state[:n] @ model.moves if t else state) * model.emits[classes[starts[:n] + t]]
-        scale = state.sum(axis=1)
-        total[:n] += np.log10(scale)
-        state = state / scale[:, None]
+        state = (state[:n] @ model.moves if t else state) * model.emits.take(classes[starts[:n] + t], axis=0)
+        scale = state @ every
+        total[:n] += np.log10(scale[:, 0])
+        state /= scale
     out = np.empty(len(lengths))
     out[order] = total
     return out

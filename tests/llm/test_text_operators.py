@@ -237,6 +237,19 @@ def test_expected_counts_sum_over_all_paths():
     assert got == pytest.approx(np.concatenate([first, moves.ravel(), emits.ravel()]), abs=1e-4)
 
 
+def test_texts_of_all_lengths_learn_side_by_side_as_they_do_alone(monkeypatch):
+    mixer = np.random.default_rng(8)
+    n = language_model.STATES
+    model = language_model.Model(mixer.dirichlet(np.ones(n)), mixer.dirichlet(np.ones(n), n), mixer.dirichlet(np.ones(5), n).T)
+    lengths = mixer.integers(1, 600, 60)
+    classes, chosen = mixer.integers(0, 4, lengths.sum()), mixer.random(60) < 0.8
+    texts = np.split(classes, np.cumsum(lengths)[:-1])
+    alone = sum(language_model.expected_counts(model, t, np.array([len(t)]), np.array([True])) for t, c in zip(texts, chosen) if c)
+    for at_once in (7, 1000):
+        monkeypatch.setattr(language_model, "AT_ONCE", at_once)
+        assert language_model.expected_counts(model, classes, lengths, chosen) == pytest.approx(alone, rel=1e-4, abs=1e-3)
+
+
 def test_a_long_text_has_one_first_state():
     n = language_model.STATES
     model = language_model.Model(np.full(n, 1 / n), np.full((n, n), 1 / n), np.full((3, n), 0.5))
