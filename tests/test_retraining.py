@@ -5,13 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import threading
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from freshet.functions.telemetry import FEATURES
 from freshet.learn.tracking import Tracker
 from freshet.plans import retraining, wine
+from freshet.streaming.learning import learn_while_answering
 
 START = dt.datetime(2024, 1, 1)
 
@@ -155,3 +159,22 @@ def test_the_digit_scorer_learns_from_requests_and_answers_once(spark, tmp_path,
     assert run(log) == first and tracker.runs().count() == runs
     control = [json.loads(r.value) for r in spark.read.option("recursiveFileLookup", True).json(str(tmp_path / "state" / "control")).collect()]
     assert sorted(map(str, control)) == sorted(map(str, [{"retrain": True, "batch_id": 0}, {"training_completed": True, "model_version": 2}]))
+
+
+def test_versions_learn_side_by_side_and_are_registered_in_order(spark, tmp_path):
+    """Three versions wait for each other while they learn; each learns from the requests before it only.  The requests are made up."""
+    together, seen = threading.Barrier(3, timeout=60), []
+
+    def fit(rows):
+        together.wait()
+        seen.append((rows.count(), rows.rdd.getNumPartitions()))
+        return LogisticRegression(maxIter=2).fit(rows)
+
+    log = [(k, "digit_app", 0, START, json.dumps({"request_id": f"r{k}", "data": [float(k % 2)] * 784, "label": k % 2})) for k in range(5)]
+    _write(spark, tmp_path, "topic_messages", log, "msg_offset bigint, topic string, topic_partition int, ts timestamp, value string")
+    seed = spark.range(6).repartition(4).select(array_to_vector(F.array_repeat((F.col("id") % 2).cast("double"), 784)).alias("features"),
+                                                (F.col("id") % 2).cast("int").alias("label"))
+    found = learn_while_answering(spark, str(tmp_path / "topic_messages.parquet"), seed, fit, str(tmp_path / "state"), "digits", every=2)
+    assert [(r.request_id, r.model_version, r.training_rows) for r in found.orderBy("msg_offset").collect()] == [
+        ("r0", 1, 6), ("r1", 1, 6), ("r2", 2, 8), ("r3", 2, 8), ("r4", 3, 10)]
+    assert sorted(seen) == [(6, 1), (8, 1), (10, 1)]
